@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.plans import demand
+from tenderlake.plans import demand, explore
 from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
 from tenderlake.session import shared_dir
 from tenderlake.sources.staging import Staging
@@ -182,3 +182,111 @@ def market_overview_by_segment(spark, staging_dir, months=DEFAULT_MONTHS):
 
 def as_date(value: str | date) -> date:
     return value if isinstance(value, date) else date.fromisoformat(value)
+
+
+# ---------------------------------------------------------------- exploration
+
+
+def dataset_extent(spark, staging_dir):
+    """Publication and award date ranges, active buyers and award count."""
+    return explore.dataset_extent(warehouse(spark, staging_dir))
+
+
+def segment_volume(spark, staging_dir):
+    """Tender lines per product segment."""
+    return explore.segment_volume(warehouse(spark, staging_dir))
+
+
+def profile_tables(spark, staging_dir):
+    """Types, rows and NULL counts of every warehouse column."""
+    return explore.profile_tables(warehouse(spark, staging_dir))
+
+
+def institution_monthly_activity(spark, staging_dir):
+    """Per buyer: mean tenders per active month, active months, total tenders."""
+    return explore.institution_monthly_activity(warehouse(spark, staging_dir))
+
+
+def institution_award_stats(spark, staging_dir):
+    """Per buyer: distinct suppliers and products awarded, award lines."""
+    return explore.institution_award_stats(warehouse(spark, staging_dir))
+
+
+def institution_summary(spark, staging_dir, k=30):
+    """Buyer activity and award statistics merged; the most active buyers."""
+    return explore.institution_summary(warehouse(spark, staging_dir), k)
+
+
+def product_bid_stats(spark, staging_dir, k=20):
+    """Products with most bid lines."""
+    return explore.product_bid_stats(warehouse(spark, staging_dir), k)
+
+
+def segment_bid_stats(spark, staging_dir):
+    """Bid lines, lines and bidders per segment."""
+    return explore.segment_bid_stats(warehouse(spark, staging_dir))
+
+
+def product_popularity(spark, staging_dir):
+    """Products by number of bid lines drawn."""
+    return explore.product_popularity(warehouse(spark, staging_dir))
+
+
+def suppliers_by_size(spark, staging_dir):
+    """Registered suppliers per size class."""
+    return explore.suppliers_by_size(warehouse(spark, staging_dir))
+
+
+def lines_by_procedure(spark, staging_dir):
+    """Tender lines per procedure type."""
+    return explore.lines_by_procedure(warehouse(spark, staging_dir))
+
+
+def lines_per_bid(spark, staging_dir):
+    """Lines per bid: minimum, maximum, mean; number of bids."""
+    return explore.lines_per_bid(warehouse(spark, staging_dir))
+
+
+def bid_amount_stats(spark, staging_dir):
+    """Bid-line amount: minimum, maximum, mean, median."""
+    return explore.bid_amount_stats(warehouse(spark, staging_dir))
+
+
+def lines_without_bids(spark, staging_dir):
+    """Share of tender lines without any bid."""
+    return explore.lines_without_bids(warehouse(spark, staging_dir))
+
+
+def bid_coverage(spark, staging_dir):
+    """Per publication month: tenders with any recorded bid."""
+    return explore.bid_coverage(warehouse(spark, staging_dir))
+
+
+def preview_table(spark, staging_dir, n=5):
+    """First rows of the bid-line fact in key order."""
+    return explore.preview(warehouse(spark, staging_dir).bid_lines, ["bid_id", "line_no"], n)
+
+
+def largest_tenders(spark, staging_dir, since="2026-01-01", k=10):
+    """Largest tenders by estimate published since a date."""
+    return explore.largest_tenders(warehouse(spark, staging_dir), since, k)
+
+
+def parse_failure_counts(spark, staging_dir):
+    """Staged date and number texts that fail to parse."""
+    return explore.parse_failure_counts(Staging.read(spark, staging_dir))
+
+
+def currency_mix(spark, staging_dir):
+    """Rows per currency in the priced staging tables."""
+    return explore.currency_mix(Staging.read(spark, staging_dir))
+
+
+def approx_price_quantiles(spark, staging_dir):
+    """Approximate quartiles of offered unit price per product."""
+    return explore.approx_price_quantiles(warehouse(spark, staging_dir))
+
+
+def approx_distinct_bidders(spark, staging_dir):
+    """Approximate distinct bidders per segment and month."""
+    return explore.approx_distinct_bidders(warehouse(spark, staging_dir))

@@ -136,3 +136,19 @@ suppliers AS (
            distinct_products
     FROM suppliers_counted
 )
+,
+scope AS (
+    -- Segment 42 over the last 12 months of publications.
+    SELECT * FROM tender_lines
+    WHERE regexp_full_match(SUBSTRING(TRIM(product_code), 1, 16), '[0-9]{16}')
+      AND SUBSTRING(TRIM(product_code), 1, 2) = '42'
+      AND published_on >= (SELECT MAX(published_on) FROM tender_lines) - INTERVAL 12 MONTH
+),
+scope_bids AS (
+    SELECT b.* FROM bid_lines b
+    WHERE EXISTS (SELECT 1 FROM scope s WHERE s.tender_id = b.tender_id AND s.line_no = b.line_no)
+),
+scope_awards AS (
+    SELECT a.* FROM award_lines a
+    WHERE EXISTS (SELECT 1 FROM scope s WHERE s.tender_id = a.tender_id AND s.line_no = a.line_no)
+)
