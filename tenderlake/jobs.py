@@ -14,26 +14,70 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.plans import demand, explore
+from tenderlake.plans import demand, explore, features, metrics, model, predictions, search
 from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
 from tenderlake.session import shared_dir
-from tenderlake.sources.staging import Staging
+from tenderlake.sources.staging import STAGING_TABLES, Staging
 
 DEFAULT_SEGMENT = 42
 DEFAULT_MONTHS = 12
 
 
-def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
-    """The star schema over the staging tables under ``staging_dir``."""
-    return Warehouse.from_staging(Staging.read(spark, staging_dir))
-
-
 def publish_root(spark: SparkSession, staging_dir: str) -> str:
     """Folder where the jobs publish tables built from ``staging_dir``."""
     tag = hashlib.sha1(staging_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tenderlake/{tag}"
 
 
+def staging_warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
+    """The star schema as lazy DataFrames over the staging tables."""
+    return Warehouse.from_staging(Staging.read(spark, staging_dir))
+
+
+def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
+    """The published star schema for the current contents of ``staging_dir``.
+
+    Reports read the warehouse the way a dashboard reads its curated tables:
+    the six tables are written once per version of the staging files (named
+    by a fingerprint of their paths, sizes and modification times) and then
+    scanned as Parquet, with filter pushdown and column pruning. A change to
+    any staging file yields a new fingerprint and a fresh build.
+    """
+    stg = Staging.read(spark, staging_dir)
+    root = f"{publish_root(spark, staging_dir)}/warehouse-{staging_fingerprint(spark, stg)}"
+    if not _exists(spark, f"{root}/{WAREHOUSE_TABLES[-1]}/_SUCCESS"):
+        write_warehouse(Warehouse.from_staging(stg), root)
+    wh = Warehouse.read(spark, root)
+    wh.stg = stg
+    return wh
+
+
+def staging_fingerprint(spark: SparkSession, stg: Staging) -> str:
+    """Hash of the staging files' paths, sizes and modification times."""
+    parts = []
+    for df in (stg.table(t) for t in STAGING_TABLES):
+        for f in sorted(df.inputFiles()):
+            parts.append(f + "|" + _file_stamp(spark, f))
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _file_stamp(spark: SparkSession, path: str) -> str:
+    hpath, fs = _hadoop_path(spark, path)
+    st = fs.getFileStatus(hpath)
+    return f"{st.getLen()}|{st.getModificationTime()}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _publish(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -43,7 +87,7 @@ def _publish(df: DataFrame, path: str) -> DataFrame:
 
 
 def _publish_table(spark: SparkSession, staging_dir: str, table: str) -> DataFrame:
-    wh = warehouse(spark, staging_dir)
+    wh = staging_warehouse(spark, staging_dir)
     return _publish(wh.table(table), f"{publish_root(spark, staging_dir)}/warehouse/{table}")
 
 
@@ -80,7 +124,7 @@ def build_suppliers(spark: SparkSession, staging_dir: str) -> DataFrame:
 def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Rebuild all six tables from the whole of staging; report their sizes."""
     root = f"{publish_root(spark, staging_dir)}/warehouse"
-    paths = write_warehouse(warehouse(spark, staging_dir), root)
+    paths = write_warehouse(staging_warehouse(spark, staging_dir), root)
     counts = None
     for t in WAREHOUSE_TABLES:
         one = spark.read.parquet(paths[t]).agg(F.count("*").alias("rows")).select(
@@ -290,3 +334,104 @@ def approx_price_quantiles(spark, staging_dir):
 def approx_distinct_bidders(spark, staging_dir):
     """Approximate distinct bidders per segment and month."""
     return explore.approx_distinct_bidders(warehouse(spark, staging_dir))
+
+
+# ---------------------------------------------------------------- win-probability model
+
+AS_OF = "2026-09-30"
+BUFFER_DAYS = 90
+
+
+def build_model_features(spark, staging_dir):
+    """One point-in-time feature row per bid line."""
+    return features.model_features(warehouse(spark, staging_dir))
+
+
+def _labelled(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS):
+    wh = warehouse(spark, staging_dir)
+    feats = features.model_features(wh)
+    return wh, feats, features.label_outcomes(feats, wh, as_of, buffer_days)
+
+
+def label_training_rows(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS):
+    """Decided bid lines with their won/lost label as of a date."""
+    _, _, labelled = _labelled(spark, staging_dir, as_of, buffer_days)
+    return labelled.select("tender_id", "line_no", "bid_id", "bid_on", "label")
+
+
+def training_split(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS):
+    """(train, test, n_train) of the chronological split of labelled rows."""
+    _, _, labelled = _labelled(spark, staging_dir, as_of, buffer_days)
+    return features.chronological_split(labelled)
+
+
+def model_path(spark, staging_dir, name="forest"):
+    return f"{publish_root(spark, staging_dir)}/models/{name}"
+
+
+
+
+def train_or_reuse(spark, staging_dir, train, retrain=False, settings=None):
+    """Load the saved forest, or fit and save one when asked or when none exists."""
+    path = model_path(spark, staging_dir)
+    if not retrain and _exists(spark, f"{path}/metadata"):
+        return model.load_model(path)
+    fitted = model.fit_forest(train, settings or model.ForestSettings())
+    model.save_model(fitted, path)
+    return fitted
+
+
+def train_award_model(spark, staging_dir, retrain=False, settings=None):
+    """Train (or reuse) the forest on the chronological split; report hold-out quality."""
+    train, test, _ = training_split(spark, staging_dir)
+    fitted = train_or_reuse(spark, staging_dir, train, retrain, settings)
+    return model.holdout_report(fitted, {"train": train, "test": test})
+
+
+def train_boosting_model(spark, staging_dir, settings=None):
+    """Gradient-boosted trees on the same split and preprocessing."""
+    train, test, _ = training_split(spark, staging_dir)
+    fitted = model.fit_boosting(train, settings or model.BoostingSettings())
+    return model.holdout_report(fitted, {"train": train, "test": test})
+
+
+def feature_importance(spark, staging_dir, k=15):
+    """Impurity importance of the saved forest's encoded features, top k."""
+    train, _, _ = training_split(spark, staging_dir)
+    fitted = train_or_reuse(spark, staging_dir, train)
+    rows = model.feature_importance(fitted, k)
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def class_balance(spark, staging_dir):
+    """Class shares of the training split and the majority baseline."""
+    train, _, _ = training_split(spark, staging_dir)
+    return metrics.class_balance(train)
+
+
+def time_series_folds(spark, staging_dir, n_splits=5):
+    """Expanding time-ordered validation folds over the training split."""
+    train, _, n_train = training_split(spark, staging_dir)
+    return features.time_series_folds(train, n_train, n_splits)
+
+
+def model_search(spark, staging_dir, n_iter=20, n_splits=5, seed=42):
+    """Random search of forest and boosting settings over time-ordered folds."""
+    train, _, n_train = training_split(spark, staging_dir)
+    return search.random_search(train, n_train, n_iter=n_iter, n_splits=n_splits, seed=seed)
+
+
+def score_pending_bids(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS, retrain=False):
+    """Score every pending bid line and publish the predictions table."""
+    wh, feats, labelled = _labelled(spark, staging_dir, as_of, buffer_days)
+    pending = features.pending_bids(feats, as_of, buffer_days)
+    train, _, _ = features.chronological_split(labelled)
+    fitted = train_or_reuse(spark, staging_dir, train, retrain)
+    scored = model.score(fitted, pending, "probability").select(*predictions.PREDICTION_COLUMNS)
+    path = f"{publish_root(spark, staging_dir)}/marts/predictions"
+    return _publish(scored, path)
+
+
+def search_suppliers(spark, staging_dir, text="  DISTRIBUIDORA ", k=50):
+    """Suppliers whose name or id contains a text, most active first."""
+    return predictions.search_suppliers(warehouse(spark, staging_dir), text, k)

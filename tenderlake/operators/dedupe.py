@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "period") -> DataFrame:
     """Keep, for each key, the row with the greatest ``order`` value.
 
-    Runs as one hash aggregate (``max_by`` over a struct of the other columns),
-    so the map side already keeps only the newest row it has seen per key and
-    the shuffle carries at most one row per key and map task. Rows that tie on
-    key and period are exact copies in staging, so whichever is kept is the same.
-    Ties among distinct rows are broken on the remaining columns, which keeps the
-    result deterministic.
+    Written as ``row_number() == 1`` over the key, which Spark plans as a
+    window group limit: each map task first keeps only its newest row per key,
+    so the shuffle carries at most one row per key and task, and the final
+    sort per key is over a handful of versions (at most one per snapshot).
+    Rows that tie on key and period are exact copies in staging; the remaining
+    columns break any other tie, so the pick is deterministic.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    # Order by period first, then by the remaining columns, so distinct rows
-    # that share a period still resolve the same way on every run.
-    ranking = F.struct(F.col(order), *[F.col(c) for c in rest if c != order])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ranking).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    rest = [c for c in df.columns if c not in keys and c != order]
+    w = Window.partitionBy(*keys).orderBy(
+        F.col(order).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest]
+    )
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
