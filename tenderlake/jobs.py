@@ -14,7 +14,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.plans import demand, explore, features, metrics, model, predictions, search
+from tenderlake.plans import (
+    demand,
+    explore,
+    features,
+    metrics,
+    model,
+    predictions,
+    search,
+    segmentation,
+)
 from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
 from tenderlake.session import shared_dir
 from tenderlake.sources.staging import STAGING_TABLES, Staging
@@ -435,3 +444,109 @@ def score_pending_bids(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS,
 def search_suppliers(spark, staging_dir, text="  DISTRIBUIDORA ", k=50):
     """Suppliers whose name or id contains a text, most active first."""
     return predictions.search_suppliers(warehouse(spark, staging_dir), text, k)
+
+
+# ---------------------------------------------------------------- supplier segmentation
+
+MIN_RESOLVED = 5
+
+
+def supplier_behaviour(spark, staging_dir):
+    """One behaviour row per bidding supplier."""
+    return segmentation.supplier_behaviour(warehouse(spark, staging_dir))
+
+
+def cluster_population(spark, staging_dir, min_resolved=MIN_RESOLVED):
+    """Clustered and occasional suppliers and the clustered share of bid lines."""
+    return segmentation.cluster_population(supplier_behaviour(spark, staging_dir), min_resolved)
+
+
+def feature_table(spark, staging_dir, min_resolved=MIN_RESOLVED) -> DataFrame:
+    """Clustered suppliers with raw measures, features and z-scores, checkpointed
+    (one row per supplier) so the many diagnostics below do not recompute it."""
+    wide = segmentation.feature_matrix(supplier_behaviour(spark, staging_dir), min_resolved)
+    shared_dir(spark)
+    return wide.checkpoint(eager=True)
+
+
+def supplier_feature_matrix(spark, staging_dir, min_resolved=MIN_RESOLVED):
+    """Seven features and their z-scores per clustered supplier, long form."""
+    return segmentation.feature_matrix_long(feature_table(spark, staging_dir, min_resolved))
+
+
+def describe_features(spark, staging_dir):
+    """Summary statistics of each behaviour measure."""
+    return segmentation.describe_features(supplier_behaviour(spark, staging_dir))
+
+
+def skew_report(spark, staging_dir, min_resolved=MIN_RESOLVED):
+    """Skewness of each clustering measure before and after its transform."""
+    return segmentation.skew_report(feature_table(spark, staging_dir, min_resolved))
+
+
+def feature_histograms(spark, staging_dir, bins=40):
+    """Equal-width histograms of the clustering features."""
+    return segmentation.feature_histograms(
+        segmentation.feature_matrix_long(feature_table(spark, staging_dir)), bins
+    )
+
+
+def correlation_matrix(spark, staging_dir):
+    """Pairwise Pearson correlations of the clustering features."""
+    return segmentation.correlation_matrix(feature_table(spark, staging_dir))
+
+
+def pca_projection(spark, staging_dir):
+    """First two principal components of the standardised features."""
+    return segmentation.pca_projection(feature_table(spark, staging_dir))
+
+
+def supplier_profiles(spark, staging_dir, k=4, n_init=20, seed=42) -> DataFrame:
+    """Clustered suppliers with their k-means profile name (all measures kept)."""
+    wide = feature_table(spark, staging_dir)
+    model, _ = segmentation.kmeans_best(wide, k, n_init, seed)
+    return segmentation.with_profiles(segmentation.assign(wide, model))
+
+
+def supplier_profiles_mart(spark, staging_dir, k=4, n_init=20, seed=42):
+    """Cluster suppliers into named profiles and publish the profile mart."""
+    mart = segmentation.profile_mart(supplier_profiles(spark, staging_dir, k, n_init, seed))
+    return _publish(mart, f"{publish_root(spark, staging_dir)}/marts/supplier_profiles")
+
+
+def select_k(spark, staging_dir, ks=range(2, 9), n_init=20, seeds=(1, 2, 3), seed=42):
+    """Compare k for supplier clustering: inertia, silhouette, Davies-Bouldin,
+    mean adjusted Rand index against other seeds, smallest cluster."""
+    wide = feature_table(spark, staging_dir)
+    rows = []
+    for k in ks:
+        model, cost = segmentation.kmeans_best(wide, k, n_init, seed)
+        assigned = segmentation.assign(wide, model).checkpoint(eager=True)
+        sil = segmentation.silhouette(assigned).select("overall").first()
+        _, db = segmentation.davies_bouldin(assigned)
+        aris = []
+        for s in seeds:
+            other, _ = segmentation.kmeans_best(wide, k, n_init, s)
+            both = assigned.select("supplier_id", "cluster").join(
+                segmentation.assign(wide, other).select(
+                    "supplier_id", F.col("cluster").alias("other")
+                ),
+                "supplier_id",
+            )
+            aris.append(segmentation.adjusted_rand(both, "cluster", "other")[1])
+        smallest = assigned.groupBy("cluster").count().agg(F.min("count")).first()[0]
+        rows.append(
+            (int(k), float(cost), sil[0] if sil else None, db, sum(aris) / len(aris) if aris else None,
+             int(smallest or 0))
+        )
+    return spark.createDataFrame(
+        rows,
+        "k int, inertia double, silhouette double, davies_bouldin double, mean_ari double, "
+        "smallest_cluster bigint",
+    )
+
+
+def opportunity_map(spark, staging_dir, min_lines=100):
+    """Segments with enough demand, their competition and opportunity flag; publish the mart."""
+    mart = segmentation.opportunity_map(warehouse(spark, staging_dir), min_lines)
+    return _publish(mart, f"{publish_root(spark, staging_dir)}/marts/opportunity_map")

@@ -152,3 +152,43 @@ scope_awards AS (
     SELECT a.* FROM award_lines a
     WHERE EXISTS (SELECT 1 FROM scope s WHERE s.tender_id = a.tender_id AND s.line_no = a.line_no)
 )
+,
+hist AS (
+    SELECT DISTINCT b.supplier_id, b.bid_id, b.bid_on,
+           EXISTS (SELECT 1 FROM award_lines a
+                   WHERE a.supplier_id = b.supplier_id AND a.bid_id = b.bid_id) AS won
+    FROM bid_lines b WHERE b.supplier_id IS NOT NULL AND b.bid_on IS NOT NULL
+),
+features AS (
+    SELECT b.tender_id, b.line_no, b.bid_id, b.supplier_id, b.bid_on, t.opens_on, t.awarded,
+           s.size, t.procedure_type, i.distinct_suppliers::DOUBLE AS distinct_suppliers,
+           CASE WHEN b.bid_on IS NOT NULL AND b.supplier_id IS NOT NULL THEN
+               (SELECT SUM(h.won::INTEGER)::DOUBLE / NULLIF(COUNT(*), 0) FROM hist h
+                WHERE h.supplier_id = b.supplier_id AND h.bid_on < b.bid_on) END AS prior_win_rate,
+           b.budget_ratio,
+           CASE WHEN b.bid_on IS NOT NULL AND b.supplier_id IS NOT NULL THEN
+               (SELECT COUNT(DISTINCT x.product_code)::DOUBLE FROM bid_lines x
+                WHERE x.supplier_id = b.supplier_id AND x.bid_on < b.bid_on) END
+               AS prior_distinct_products,
+           t.requested_qty, b.bid_qty, b.bidder_count::DOUBLE AS bidder_count, b.rival_price_ratio
+    FROM bid_lines b
+    JOIN tender_lines t ON t.tender_id = b.tender_id AND t.line_no = b.line_no
+    LEFT JOIN suppliers s ON s.supplier_id = b.supplier_id
+    LEFT JOIN institutions i ON i.institution_id = t.institution_id
+),
+labelled AS (
+    SELECT f.*,
+           CASE WHEN EXISTS (SELECT 1 FROM award_lines a WHERE a.tender_id = f.tender_id
+                             AND a.line_no = f.line_no AND a.bid_id = f.bid_id
+                             AND a.supplier_id = f.supplier_id) THEN TRUE
+                WHEN EXISTS (SELECT 1 FROM award_lines a WHERE a.tender_id = f.tender_id) THEN FALSE
+                WHEN DATE '2026-09-30' - f.bid_on > 90 THEN FALSE END AS label
+    FROM features f
+),
+ordered AS (
+    SELECT *, row_number() OVER (ORDER BY bid_on ASC NULLS LAST, bid_id, line_no) AS row_no,
+           COUNT(*) OVER () AS n
+    FROM labelled WHERE label IS NOT NULL
+),
+train AS (SELECT * FROM ordered WHERE row_no <= FLOOR(0.8 * n)),
+test AS (SELECT * FROM ordered WHERE row_no > FLOOR(0.8 * n))
