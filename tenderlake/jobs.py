@@ -550,3 +550,13 @@ def opportunity_map(spark, staging_dir, min_lines=100):
     """Segments with enough demand, their competition and opportunity flag; publish the mart."""
     mart = segmentation.opportunity_map(warehouse(spark, staging_dir), min_lines)
     return _publish(mart, f"{publish_root(spark, staging_dir)}/marts/opportunity_map")
+
+
+def quick_model_search(spark, staging_dir):
+    """Random search with a small budget: two candidates per family, five folds."""
+    return model_search(spark, staging_dir, n_iter=2, n_splits=5)
+
+
+def quick_select_k(spark, staging_dir):
+    """Choice of k with two k-means restarts per fit instead of twenty."""
+    return select_k(spark, staging_dir, n_init=2)
