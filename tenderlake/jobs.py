@@ -53,7 +53,7 @@ def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
     any staging file yields a new fingerprint and a fresh build.
     """
     stg = Staging.read(spark, staging_dir)
-    root = f"{publish_root(spark, staging_dir)}/warehouse-{staging_fingerprint(spark, stg)}"
+    root = warehouse_root(spark, staging_dir, stg)
     if not _exists(spark, f"{root}/{WAREHOUSE_TABLES[-1]}/_SUCCESS"):
         write_warehouse(Warehouse.from_staging(stg), root)
     wh = Warehouse.read(spark, root)
@@ -61,6 +61,12 @@ def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
     return wh
 
 
+def warehouse_root(spark: SparkSession, staging_dir: str, stg: Staging | None = None) -> str:
+    """Where the warehouse of the current staging files is published."""
+    stg = stg or Staging.read(spark, staging_dir)
+    return f"{publish_root(spark, staging_dir)}/warehouse-{staging_fingerprint(spark, stg)}"
+
+
 def staging_fingerprint(spark: SparkSession, stg: Staging) -> str:
     """Hash of the staging files' paths, sizes and modification times."""
     parts = []
@@ -132,8 +138,9 @@ def build_suppliers(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Rebuild all six tables from the whole of staging; report their sizes."""
-    root = f"{publish_root(spark, staging_dir)}/warehouse"
-    paths = write_warehouse(staging_warehouse(spark, staging_dir), root)
+    stg = Staging.read(spark, staging_dir)
+    root = warehouse_root(spark, staging_dir, stg)
+    paths = write_warehouse(Warehouse.from_staging(stg), root)
     counts = None
     for t in WAREHOUSE_TABLES:
         one = spark.read.parquet(paths[t]).agg(F.count("*").alias("rows")).select(
