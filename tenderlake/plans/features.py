@@ -13,7 +13,9 @@ not by its bid count.
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,14 +160,17 @@ def pending_bids(features: DataFrame, as_of: date | str, buffer_days: int = 90)
     return features.where(~F.col("awarded") & age.between(0, buffer_days))
 
 
-SPLIT_ORDER = [F.col("bid_on").asc_nulls_last(), F.col("bid_id").asc(), F.col("line_no").asc()]
+def split_order() -> list:
+    """Bid date ascending with undated bids last, then bid and line."""
+    return [F.col("bid_on").asc_nulls_last(), F.col("bid_id").asc(), F.col("line_no").asc()]
 
 
 def chronological_split(labelled: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame, int]:
     """Order by bid date (NULLs last), bid and line; the first floor(0.8 n) rows
     train, the rest test. Returns (train, test, n_train), both with ``row_no``."""
-    numbered, n = row_numbers(labelled, SPLIT_ORDER)
-    n_train = int(n * (1 - test_share) + 1e-9)
+    numbered, n = row_numbers(labelled, split_order())
+    # floor((1 - share) * n) in exact arithmetic: n minus the rounded-up test size.
+    n_train = n - math.ceil(n * Fraction(str(test_share)))
     train = numbered.where(F.col("row_no") <= n_train)
     test = numbered.where(F.col("row_no") > n_train)
     return train, test, n_train
