@@ -284,7 +284,9 @@ def correlation_matrix(wide: DataFrame, cols: list[str] = FEATURES) -> DataFrame
         for b in cols:
             x, y = (a, b) if cols.index(a) <= cols.index(b) else (b, a)
             const = (F.col(f"s_{a}") == 0) | (F.col(f"s_{b}") == 0)
-            val = F.when(const, F.lit(None)).otherwise(F.round(F.col(f"c_{x}__{y}"), 2))
+            # Round twice: first away the last bits of floating noise, so a
+            # value that is mathematically x.xx5 rounds the same on any engine.
+            val = F.when(const, F.lit(None)).otherwise(F.round(F.round(F.col(f"c_{x}__{y}"), 10), 2))
             structs.append(
                 F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), val.cast("double").alias("corr"))
             )

@@ -192,3 +192,62 @@ ordered AS (
 ),
 train AS (SELECT * FROM ordered WHERE row_no <= FLOOR(0.8 * n)),
 test AS (SELECT * FROM ordered WHERE row_no > FLOOR(0.8 * n))
+,
+line_stats AS (
+    SELECT tender_id, line_no, COUNT(*) AS n, MEDIAN(bid_unit_price) AS m
+    FROM bid_lines GROUP BY tender_id, line_no
+),
+bid_detail AS (
+    SELECT b.*, ls.n,
+           CASE WHEN ls.n >= 2 AND ls.m > 0 THEN b.bid_unit_price / ls.m END AS rel,
+           EXISTS (SELECT 1 FROM award_lines a WHERE a.tender_id = b.tender_id
+                   AND a.line_no = b.line_no) AS resolved,
+           EXISTS (SELECT 1 FROM award_lines a WHERE a.tender_id = b.tender_id
+                   AND a.line_no = b.line_no AND a.supplier_id = b.supplier_id) AS won,
+           p.segment
+    FROM bid_lines b
+    JOIN line_stats ls ON ls.tender_id = b.tender_id AND ls.line_no = b.line_no
+    LEFT JOIN products p ON p.product_id = TRY_CAST(
+        CASE WHEN regexp_full_match(SUBSTRING(TRIM(b.product_code), 1, 16), '[0-9]{16}')
+             THEN SUBSTRING(TRIM(b.product_code), 1, 16) END AS BIGINT)
+),
+behaviour AS (
+    SELECT d.supplier_id, s.size, s.supplier_type, s.zone,
+           COUNT(*) AS lines_bid, COUNT(DISTINCT d.tender_id) AS tenders,
+           COUNT(DISTINCT d.segment) AS segments,
+           (SELECT COUNT(DISTINCT t.institution_id) FROM bid_lines x
+              JOIN (SELECT DISTINCT tender_id, institution_id FROM tender_lines) t
+                ON t.tender_id = x.tender_id
+             WHERE x.supplier_id = d.supplier_id
+            HAVING COUNT(*) > 0) AS institutions,
+           COUNT(*) FILTER (WHERE d.resolved) AS resolved_lines,
+           COUNT(*) FILTER (WHERE d.resolved AND d.won) AS lines_won,
+           AVG(d.n - 1) AS mean_rivals, MEDIAN(d.rel) AS median_relative_price,
+           COALESCE((SELECT SUM(a.award_amount) FROM award_lines a
+                     WHERE a.supplier_id = d.supplier_id), 0) AS awarded_amount
+    FROM bid_detail d LEFT JOIN suppliers s ON s.supplier_id = d.supplier_id
+    GROUP BY d.supplier_id, s.size, s.supplier_type, s.zone
+),
+clustered AS (
+    SELECT *, CASE WHEN lines_won > 0 THEN awarded_amount / lines_won ELSE 0 END AS ticket,
+           LN(1 + lines_bid) AS log_lines, LN(GREATEST(segments, 1)) AS log_segments,
+           LN(GREATEST(COALESCE(institutions, 1), 1)) AS log_institutions,
+           lines_won / resolved_lines AS win_rate, LN(1 + mean_rivals) AS log_rivals,
+           LN(CASE WHEN median_relative_price IS NULL THEN 1
+                   ELSE LEAST(GREATEST(median_relative_price, 0.25), 4) END) AS log_price,
+           LN(1 + CASE WHEN lines_won > 0 THEN awarded_amount / lines_won ELSE 0 END) AS log_ticket
+    FROM behaviour WHERE resolved_lines >= 5
+),
+feature_long AS (
+    UNPIVOT (SELECT supplier_id, log_lines, log_segments, log_institutions, win_rate, log_rivals,
+                    log_price, log_ticket FROM clustered)
+    ON log_lines, log_segments, log_institutions, win_rate, log_rivals, log_price, log_ticket
+    INTO NAME feature VALUE value
+),
+feature_z AS (
+    SELECT f.supplier_id, f.feature, f.value,
+           CASE WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (f.value - s.mu) / s.sd END AS z
+    FROM feature_long f
+    JOIN (SELECT feature, AVG(value) AS mu, STDDEV_POP(value) AS sd FROM feature_long
+          GROUP BY feature) s ON s.feature = f.feature
+)
