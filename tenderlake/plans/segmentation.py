@@ -423,7 +423,7 @@ def silhouette(wide: DataFrame, cluster: str = "cluster", block_size: int = 2048
 
     def others_in(k):
         # A one-argument predicate: F.filter treats a second argument as the index.
-        return lambda q: (q["c"] == k) & (q["supplier_id"] != F.col("supplier_id"))
+        return lambda q: (q["c"] == k) & ~q["supplier_id"].eqNullSafe(F.col("supplier_id"))
 
     sums = F.array(
         *[
@@ -672,15 +672,13 @@ def supplier_benchmark(profiled: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("indicator"), F.col(c).cast("double").alias("value")) for c in BENCHMARK_INDICATORS])).alias("x"),
     ).select("supplier_id", "profile", "x.indicator", "x.value")
     medians = long.groupBy("profile", "indicator").agg(F.median("value").alias("profile_median"))
-    # Share at or below: the window per indicator spans one row per clustered
-    # supplier, a table bounded by the supplier registry.
-    ranked = long.where(F.col("value").isNotNull()).withColumn(
-        "at_or_below", F.cume_dist().over(Window.partitionBy("indicator").orderBy("value"))
-    ).select("supplier_id", "indicator", "at_or_below")
-    return (
-        long.join(medians, ["profile", "indicator"], "left")
-        .join(ranked, ["supplier_id", "indicator"], "left")
-        .select("supplier_id", "indicator", "profile", "value", F.col("profile_median").cast("double"), F.col("at_or_below").cast("double"))
+    # Share at or below among non-NULL values: the window per indicator spans
+    # one row per clustered supplier, a table bounded by the supplier registry.
+    w = Window.partitionBy("indicator", F.col("value").isNull()).orderBy("value")
+    share = F.when(F.col("value").isNotNull(), F.cume_dist().over(w))
+    return long.join(medians, ["profile", "indicator"], "left").select(
+        "supplier_id", "indicator", "profile", "value", F.col("profile_median").cast("double"),
+        share.cast("double").alias("at_or_below"),
     )
 
 
