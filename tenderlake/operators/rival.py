@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,24 +30,24 @@ def line_competition(
     rows with a NULL supplier or unit are never rivals). The rival median is
     NULL for a NULL supplier or when no rival has a price.
 
-    One shuffle on the line key gathers the line's priced offers as a sorted
-    array; each row then drops its own supplier's entries from that array and
-    reads the two middle elements. Work per line is quadratic in its bid count,
-    which is bounded by the number of suppliers that answer one tender line
-    (a few, occasionally dozens), never by the size of the table.
+    One window over the line key (a single shuffle, whose partitioning the
+    caller's later joins on the same key reuse) gathers the line's priced
+    offers as a sorted array; each row then drops its own supplier's entries
+    and reads the two middle elements. Work per line is quadratic in its bid
+    count, which is bounded by the number of suppliers answering one tender
+    line (a few, occasionally dozens), never by the size of the table.
     """
     line_keys = list(line_keys)
     offers = F.when(
         F.col(supplier).isNotNull() & F.col(unit).isNotNull(),
         F.struct(F.col(unit).alias("u"), F.col(supplier).alias("s")),
     )
-    per_line = bids.groupBy(*line_keys).agg(
-        F.count_distinct(F.col(supplier)).alias("_bidders"),
-        F.array_sort(F.collect_list(offers)).alias("_offers"),
-    )
-    joined = bids.join(per_line, line_keys, "left")
+    line = Window.partitionBy(*line_keys)
+    with_line = bids.withColumn(
+        "_bidders", F.size(F.collect_set(F.col(supplier)).over(line)).cast("long")
+    ).withColumn("_offers", F.array_sort(F.collect_list(offers).over(line)))
     rivals = F.transform(
         F.filter(F.col("_offers"), lambda o: o["s"] != F.col(supplier)), lambda o: o["u"]
     )
     median = F.when(F.col(supplier).isNotNull(), _middle_mean(rivals))
-    return joined.withColumn("_rival_median", median).drop("_offers")
+    return with_line.withColumn("_rival_median", median).drop("_offers")
