@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.operators.quantiles import exact_median
 from tenderlake.operators.shares import share_of_total, top_k
 from tenderlake.plans.warehouse import LINE_KEY, Warehouse
 
@@ -136,11 +137,15 @@ def price_ratio_medians(wh: Warehouse, scope: DataFrame) -> DataFrame:
     """Median awarded/estimated and offered/estimated unit-price ratios."""
     a = _award_ratios(wh, scope).select(F.lit("a").alias("_kind"), "ratio")
     o = _offer_ratios(wh, scope).select(F.lit("o").alias("_kind"), "ratio")
+    per_kind = exact_median(a.unionByName(o), ["_kind"], "ratio")
     kind = F.col("_kind")
-    return a.unionByName(o).agg(
-        F.median(F.when(kind == "a", F.col("ratio"))).cast("double").alias("median_award_ratio"),
-        F.median(F.when(kind == "o", F.col("ratio"))).cast("double").alias("median_offer_ratio"),
-        F.count(F.when(kind == "a", F.col("ratio"))).cast("bigint").alias("award_ratios"),
+    # At most two rows (one per kind) are folded into the one-row answer.
+    return per_kind.agg(
+        F.max(F.when(kind == "a", F.col("median"))).cast("double").alias("median_award_ratio"),
+        F.max(F.when(kind == "o", F.col("median"))).cast("double").alias("median_offer_ratio"),
+        F.coalesce(F.max(F.when(kind == "a", F.col("n"))), F.lit(0)).cast("bigint").alias(
+            "award_ratios"
+        ),
     )
 
 
@@ -255,30 +260,26 @@ def top_product_prices(wh: Warehouse, scope: DataFrame, k: int = 15) -> DataFram
     """Most tendered products of the scope with median estimated, offered and
     awarded unit prices and the awarded/estimated ratio."""
     lines = scope.select(*LINE_KEY, "product_code", "est_unit_price", "clean_code")
-    est = (
-        lines.where(F.col("est_unit_price") > 0)
-        .groupBy("product_code")
-        .agg(
-            F.count_distinct("tender_id").cast("bigint").alias("tenders"),
-            F.median("est_unit_price").cast("double").alias("estimated"),
-        )
-        .where(F.col("tenders") >= 1)
+    positive = lines.where(F.col("est_unit_price") > 0)
+    tenders = positive.groupBy("product_code").agg(
+        F.count_distinct("tender_id").cast("bigint").alias("tenders")
     )
+    # Exact medians per product: one product can carry a tenth of all lines.
+    estimated = exact_median(positive, ["product_code"], "est_unit_price", "estimated").drop("n")
+    est = tenders.join(estimated, "product_code", "left").where(F.col("tenders") >= 1)
     keys = lines.select(*LINE_KEY, "product_code")
-    offered = (
+    offered = exact_median(
         wh.bid_lines.where(F.col("bid_unit_price") > 0)
         .select(*LINE_KEY, "bid_unit_price")
-        .join(keys, LINE_KEY, "inner")
-        .groupBy("product_code")
-        .agg(F.median("bid_unit_price").cast("double").alias("offered"))
-    )
-    awarded = (
+        .join(keys, LINE_KEY, "inner"),
+        ["product_code"], "bid_unit_price", "offered",
+    ).drop("n")
+    awarded = exact_median(
         wh.award_lines.where(F.col("award_unit_price") > 0)
         .select(*LINE_KEY, "award_unit_price")
-        .join(keys, LINE_KEY, "inner")
-        .groupBy("product_code")
-        .agg(F.median("award_unit_price").cast("double").alias("awarded"))
-    )
+        .join(keys, LINE_KEY, "inner"),
+        ["product_code"], "award_unit_price", "awarded",
+    ).drop("n")
     codes = lines.select("product_code", "clean_code").distinct()
     described = codes.join(
         wh.products.select(F.col("product_id"), "description"),
@@ -377,8 +378,8 @@ def market_overview(wh: Warehouse, months: int = 12) -> DataFrame:
     """
     scope = scope_lines(wh, None, months)
     kpis = _kpi_parts(wh, scope, ["segment"]).groupBy("segment").agg(*_kpi_aggs())
-    ratios = _award_ratios(wh, scope).groupBy("segment").agg(
-        F.median("ratio").cast("double").alias("median_award_ratio")
+    ratios = exact_median(_award_ratios(wh, scope), ["segment"], "ratio", "median_award_ratio").drop(
+        "n"
     )
     days = _lead_days(wh, scope).groupBy("segment").agg(
         F.median(F.col("days").cast("double")).cast("double").alias("median_days")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parse import clean_code, code_segment, parse_date, parse_number
+from tenderlake.operators.quantiles import exact_median
 from tenderlake.operators.shares import share_of_total, top_k
 from tenderlake.plans.warehouse import LINE_KEY, WAREHOUSE_TABLES, Warehouse
 from tenderlake.sources.staging import STAGING_TABLES, Staging
@@ -224,10 +225,12 @@ def lines_per_bid(wh: Warehouse) -> DataFrame:
 def bid_amount_stats(wh: Warehouse) -> DataFrame:
     """Minimum, maximum, mean and median bid-line amount."""
     a = F.col("bid_amount")
+    # The median is a whole-table order statistic: computed by the distributed
+    # exact operator, then attached as one number.
+    median = exact_median(wh.bid_lines.select("bid_amount"), [], "bid_amount").first()
     return wh.bid_lines.agg(
-        F.min(a).alias("min_amount"), F.max(a).alias("max_amount"),
-        F.avg(a).alias("mean_amount"), F.median(a).cast("double").alias("median_amount"),
-    )
+        F.min(a).alias("min_amount"), F.max(a).alias("max_amount"), F.avg(a).alias("mean_amount"),
+    ).withColumn("median_amount", F.lit(median["median"] if median else None).cast("double"))
 
 
 def lines_without_bids(wh: Warehouse) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parse import clean_code
+from tenderlake.operators.quantiles import exact_median
 from tenderlake.operators.shares import share_of_total
 from tenderlake.plans.warehouse import LINE_KEY, Warehouse
 
@@ -77,8 +78,15 @@ def supplier_behaviour(wh: Warehouse) -> DataFrame:
         F.count_if(resolved_c).cast("bigint").alias("resolved_lines"),
         F.count_if(resolved_c & won_c).cast("bigint").alias("lines_won"),
         F.avg(F.col("_n") - 1).cast("double").alias("mean_rivals"),
-        F.median("_rel").cast("double").alias("median_relative_price"),
     )
+    # Exact median per supplier with the distributed operator: the busiest
+    # supplier holds a twelfth of all bid lines.
+    rel_median = exact_median(detail, ["supplier_id"], "_rel", "median_relative_price").select(
+        F.col("supplier_id").alias("_rid"), "median_relative_price"
+    )
+    per_supplier = per_supplier.join(
+        rel_median, per_supplier["supplier_id"].eqNullSafe(rel_median["_rid"]), "left"
+    ).drop("_rid")
     tender_buyers = wh.tender_lines.select("tender_id", "institution_id").distinct()
     institutions = (
         bids.select("supplier_id", "tender_id")

@@ -69,3 +69,35 @@ def test_percent_rank_ties_share(spark):
 def test_percent_rank_single_row(spark):
     df = spark.createDataFrame([(1, 0.4)], "id int, p double")
     assert percent_rank(df, "p").first().pct_rank == 0.0
+
+
+def test_exact_percentiles_match_numpy_per_group(spark):
+    import numpy as np
+
+    from tenderlake.operators.quantiles import exact_percentiles
+
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 300))) for _ in range(3000)]
+    rows += [(f"g{i % 40}", rng.random()) for i in range(400)]
+    rows += [(None, 1.0), (None, 2.0), (None, 4.0), (None, 10.0), ("solo", 5.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
+    qs = [0.25, 0.5, 0.9]
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, ["a", "b", "c"]).collect()}
+    groups: dict = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        want = np.quantile(np.array(vals), qs)
+        assert got[g].n == len(vals)
+        for name, w in zip(["a", "b", "c"], want):
+            assert abs(getattr(got[g], name) - w) < 1e-9
+    assert got[None].b == 3.0
+
+
+def test_exact_percentiles_without_groups(spark):
+    from tenderlake.operators.quantiles import exact_median
+
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 4, 10)], "v double")
+    assert exact_median(df, [], "v").first().median == 3.0
