@@ -74,3 +74,48 @@ def percent_rank(df: DataFrame, value: str, name: str = "pct_rank") -> DataFrame
     lower = ranked.select(value, (F.col("_cum") - F.col("_c")).alias("_lower"))
     pr = F.lit(0.0) if n <= 1 else F.col("_lower") / F.lit(n - 1)
     return df.join(lower, value, "left").withColumn(name, pr.cast("double")).drop("_lower")
+
+
+def rank_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    rank: str = "rank",
+    total: str = "total",
+) -> DataFrame:
+    """0-based position of each row inside its group, and the group's size.
+
+    A window partitioned by the group would hand a hot group to one task.
+    Here rows are range-partitioned by (group, order) and checkpointed, so a
+    hot group spans many partitions; each (partition, group) slice is counted
+    - a table of about groups + partitions rows - and the slice totals become
+    offsets that each partition adds to its own row numbers. Rows tied on
+    every column they carry are interchangeable; give them a unique order
+    otherwise. NULL group keys form their own group, as in ``groupBy``.
+    """
+    shared_dir(df.sparkSession)
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = (
+        df.repartitionByRange(n_parts, *[F.col(c) for c in group_cols + order_cols])
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    slices = placed.groupBy(_PID, *group_cols).agg(F.count("*").alias("_slice"))
+    by_group = Window.partitionBy(*group_cols)
+    before = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {g: f"_rg{i}" for i, g in enumerate(group_cols)}
+    offsets = slices.select(
+        F.col(_PID).alias("_rpid"),
+        *[F.col(g).alias(renamed[g]) for g in group_cols],
+        F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_roff"),
+        F.sum("_slice").over(by_group).alias(total),
+    )
+    cond = F.col(_PID) == F.col("_rpid")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))
+    joined = placed.join(offsets, cond, "inner")
+    within = Window.partitionBy(_PID, *group_cols).orderBy(*order_cols)
+    return joined.withColumn(
+        rank, (F.col("_roff") + F.row_number().over(within) - 1).cast("bigint")
+    ).drop(_PID, "_rpid", "_roff", *renamed.values())

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.ordering import rank_within
 
-def _middle_mean(sorted_values: Column) -> Column:
-    """Mean of the two middle elements of a sorted array (NULL when empty)."""
-    n = F.size(sorted_values)
-    lo = F.get(sorted_values, F.floor((n - 1) / 2).cast("int"))
-    hi = F.get(sorted_values, F.floor(n / 2).cast("int"))
-    return F.when(n > 0, (lo + hi) / 2)
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL; keeps the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def line_competition(
@@ -24,30 +28,79 @@ def line_competition(
 ) -> DataFrame:
     """Bidder count and rival median unit price for every bid row.
 
-    For each line (``line_keys``) this counts distinct non-NULL suppliers and,
-    for each row, takes the median unit price over the rows of *other*
-    suppliers on the same line (the row's own supplier is excluded entirely;
-    rows with a NULL supplier or unit are never rivals). The rival median is
-    NULL for a NULL supplier or when no rival has a price.
-
-    One window over the line key (a single shuffle, whose partitioning the
-    caller's later joins on the same key reuse) gathers the line's priced
-    offers as a sorted array; each row then drops its own supplier's entries
-    and reads the two middle elements. Work per line is quadratic in its bid
-    count, which is bounded by the number of suppliers answering one tender
-    line (a few, occasionally dozens), never by the size of the table.
+    For each line (``line_keys``) this counts distinct non-NULL suppliers
+    (``_bidders``) and, for each row, takes the median unit price over the rows
+    of *other* suppliers on the same line (``_rival_median``; the row's own
+    supplier is excluded entirely, rows with a NULL supplier or unit are never
+    rivals). The rival median is NULL for a NULL supplier or when no rival has
+    a price.
+
+    No line is gathered in one place, so a line that draws a third of all bids
+    costs the same as many small ones. Every priced offer gets its position
+    ``g`` in its line (ordered by price, then supplier) and its position ``j``
+    among its own supplier's offers on that line; ``g - j`` is then the number
+    of rival offers below it. Removing supplier s leaves ``rest`` offers whose
+    median sits at rival positions ``r1 = floor((rest - 1) / 2)`` and
+    ``r2 = floor(rest / 2)``; the rival offer at rival position r has line
+    position ``r + #(own offers with g - j <= r)``. Those two positions are
+    looked up with an equi-join on (line, position). Positions come from
+    ``rank_within`` (range partitioning and slice offsets), the counts from
+    ordinary partial aggregates.
     """
-    line_keys = list(line_keys)
-    offers = F.when(
-        F.col(supplier).isNotNull() & F.col(unit).isNotNull(),
-        F.struct(F.col(unit).alias("u"), F.col(supplier).alias("s")),
+    keys = list(line_keys)
+    priced = bids.where(F.col(supplier).isNotNull() & F.col(unit).isNotNull()).select(
+        *keys, F.col(supplier).alias("_s"), F.col(unit).cast("double").alias("_u")
+    )
+    in_line = rank_within(priced, keys, ["_u", "_s"], "_g", "_N")
+    in_own = rank_within(in_line, keys + ["_s"], ["_u", "_g"], "_j", "_m")
+
+    rest = F.col("_N") - F.col("_m")
+    below = in_own.select(
+        *keys,
+        "_s",
+        (F.col("_g") - F.col("_j")).alias("_b"),
+        F.floor((rest - 1) / 2).alias("_r1"),
+        F.floor(rest / 2).alias("_r2"),
+    )
+    own_counts = below.groupBy(*keys, "_s").agg(
+        F.count(F.when(F.col("_b") <= F.col("_r1"), 1)).alias("_c1"),
+        F.count(F.when(F.col("_b") <= F.col("_r2"), 1)).alias("_c2"),
     )
-    line = Window.partitionBy(*line_keys)
-    with_line = bids.withColumn(
-        "_bidders", F.size(F.collect_set(F.col(supplier)).over(line)).cast("long")
-    ).withColumn("_offers", F.array_sort(F.collect_list(offers).over(line)))
-    rivals = F.transform(
-        F.filter(F.col("_offers"), lambda o: o["s"] != F.col(supplier)), lambda o: o["u"]
+    line_size = in_line.groupBy(*keys).agg(F.max("_N").alias("_N"))
+    own_size = in_own.groupBy(*keys, "_s").agg(F.max("_m").alias("_m"))
+
+    # Every (line, supplier) pair, priced or not: a supplier without a price
+    # on the line still has rivals.
+    pairs = bids.where(F.col(supplier).isNotNull()).select(*keys, F.col(supplier).alias("_s")).distinct()
+    bidders = pairs.groupBy(*keys).agg(F.count("*").alias("_bidders"))
+
+    with_sizes = _join_null_safe(pairs, line_size, keys, "left")
+    with_sizes = _join_null_safe(with_sizes, own_size, keys + ["_s"], "left")
+    with_sizes = _join_null_safe(with_sizes, own_counts, keys + ["_s"], "left")
+    rest_all = F.coalesce(F.col("_N"), F.lit(0)) - F.coalesce(F.col("_m"), F.lit(0))
+    targets = with_sizes.select(
+        *keys,
+        "_s",
+        rest_all.alias("_rest"),
+        (F.floor((rest_all - 1) / 2) + F.coalesce(F.col("_c1"), F.lit(0))).alias("_p1"),
+        (F.floor(rest_all / 2) + F.coalesce(F.col("_c2"), F.lit(0))).alias("_p2"),
+    )
+    at = in_line.select(*keys, "_g", "_u")
+    lo = at.withColumnRenamed("_g", "_p1").withColumnRenamed("_u", "_v1")
+    hi = at.withColumnRenamed("_g", "_p2").withColumnRenamed("_u", "_v2")
+    looked = _join_null_safe(targets, lo, keys + ["_p1"], "left")
+    looked = _join_null_safe(looked, hi, keys + ["_p2"], "left")
+    medians = looked.select(
+        *keys,
+        F.col("_s").alias("_ms"),
+        F.when(F.col("_rest") > 0, (F.col("_v1") + F.col("_v2")) / 2).alias("_rival_median"),
+    )
+
+    out = _join_null_safe(bids, bidders, keys, "left").withColumn(
+        "_bidders", F.coalesce(F.col("_bidders"), F.lit(0)).cast("long")
     )
-    median = F.when(F.col(supplier).isNotNull(), _middle_mean(rivals))
-    return with_line.withColumn("_rival_median", median).drop("_offers")
+    cond = F.col(supplier) == F.col("_ms")
+    renamed = medians.select(*[F.col(k).alias(f"_mk_{k}") for k in keys], "_ms", "_rival_median")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_mk_{k}"))
+    return out.join(renamed, cond, "left").drop("_ms", *[f"_mk_{k}" for k in keys])

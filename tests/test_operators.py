@@ -39,6 +39,29 @@ def test_rival_median_excludes_own_supplier(spark):
     assert got[("L", None, 99.0)][1] is None
 
 
+def test_rival_median_matches_brute_force_on_a_hot_line(spark):
+    import statistics
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        line = "hot" if i % 3 else f"l{rng.randint(0, 40)}"
+        sup = None if rng.random() < 0.05 else f"s{rng.randint(0, 60)}"
+        unit = None if rng.random() < 0.05 else float(rng.choice([1, 2, 2, 3, 5, 8, rng.randint(0, 99)]))
+        rows.append((i, line, sup, unit))
+    df = spark.createDataFrame(rows, "id int, line string, supplier string, unit double").repartition(6)
+    out = line_competition(df, ["line"], "supplier", "unit")
+    got = {r.id: (r._bidders, r._rival_median) for r in out.collect()}
+    assert len(got) == len(rows)
+    for i, line, sup, _ in rows:
+        on_line = [r for r in rows if r[1] == line]
+        bidders = len({r[2] for r in on_line if r[2] is not None})
+        rivals = [r[3] for r in on_line if r[2] is not None and r[3] is not None and r[2] != sup]
+        want = statistics.median(rivals) if sup is not None and rivals else None
+        assert got[i][0] == bidders
+        assert got[i][1] == want, (i, line, sup)
+
+
 def test_running_totals_match_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, rng.randint(0, 20), rng.random()) for i in range(500)]
