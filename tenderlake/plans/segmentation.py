@@ -395,20 +395,65 @@ def inertia(wide: DataFrame, cluster: str = "cluster") -> float:
     return float(wide.select(sq.alias("d")).agg(F.sum("d")).first()[0] or 0.0)
 
 
-def _zarr() -> Column:
-    return F.array(*[F.col(f"{f}_z") for f in FEATURES])
+def _block_distance_sums(clusters: list[int], zcols: list[str]):
+    """Per probe and cluster: summed distance to, and count of, the other members of one block."""
+
+    def run(pdf):
+        import pandas as pd
+
+        probe = pdf[pdf["_probe"]]
+        member = pdf[~pdf["_probe"]]
+        if probe.empty:
+            return pd.DataFrame({"supplier_id": [], "c": [], "k": [], "d": [], "m": []})
+        zq = member[zcols].to_numpy(dtype=float)
+        qc = member["c"].to_numpy()
+        q_null = member["supplier_id"].isna().to_numpy()
+        q_sid = member["supplier_id"].fillna("").to_numpy(dtype=object)
+        n_p = len(probe)
+        d_out = np.zeros((n_p, len(clusters)))
+        m_out = np.zeros((n_p, len(clusters)), dtype=np.int64)
+        zp_all = probe[zcols].to_numpy(dtype=float)
+        p_null = probe["supplier_id"].isna().to_numpy()
+        p_sid = probe["supplier_id"].fillna("").to_numpy(dtype=object)
+        masks = [qc == k for k in clusters]
+        step = 256
+        for lo in range(0, n_p, step):
+            hi = min(n_p, lo + step)
+            d = np.sqrt(((zp_all[lo:hi, None, :] - zq[None, :, :]) ** 2).sum(-1))
+            other = ~((p_null[lo:hi, None] == q_null[None, :]) & (p_sid[lo:hi, None] == q_sid[None, :]))
+            for j, mk in enumerate(masks):
+                use = other & mk[None, :]
+                d_out[lo:hi, j] = np.where(use, d, 0.0).sum(1)
+                m_out[lo:hi, j] = use.sum(1)
+        return pd.DataFrame(
+            {
+                "supplier_id": np.repeat(probe["supplier_id"].to_numpy(dtype=object), len(clusters)),
+                "c": np.repeat(probe["c"].to_numpy(), len(clusters)),
+                "k": np.tile(np.array(clusters, dtype=np.int64), n_p),
+                "d": d_out.reshape(-1),
+                "m": m_out.reshape(-1),
+            }
+        )
+
+    return run
 
 
 def silhouette(wide: DataFrame, cluster: str = "cluster", block_size: int = 2048) -> DataFrame:
     """Exact Euclidean silhouette per cluster and overall.
 
-    Suppliers are split into blocks of at most ``block_size``. Every supplier
-    meets every block once (an equi-join on the block number); array
-    functions sum its distances to that block's members per cluster on the
-    JVM. Rows produced: suppliers x blocks x clusters, never suppliers squared.
+    Suppliers are split into blocks of at most ``block_size``. Each pair of
+    blocks (probe block, member block) is one group: the probe block's
+    suppliers sum their distances to the member block per cluster with numpy
+    in that task. A group holds at most two blocks, and the rows produced are
+    suppliers x blocks x clusters, never suppliers squared.
     """
     spark = wide.sparkSession
-    pts = wide.select("supplier_id", F.col(cluster).cast("int").alias("c"), _zarr().alias("z"))
+    zcols = [f"{f}_z" for f in FEATURES]
+    pts = wide.select(
+        F.col("supplier_id").cast("string").alias("supplier_id"),
+        F.col(cluster).cast("int").alias("c"),
+        *[F.col(z).cast("double").alias(z) for z in zcols],
+    )
     n = pts.count()
     if n == 0:
         return spark.createDataFrame(
@@ -417,39 +462,19 @@ def silhouette(wide: DataFrame, cluster: str = "cluster", block_size: int = 2048
     clusters = sorted(r[0] for r in pts.select("c").distinct().collect())
     nb = max(1, math.ceil(n / block_size))
     keyed = pts.withColumn("_blk", F.pmod(F.xxhash64("supplier_id"), F.lit(nb)).cast("int"))
-    blocks = keyed.groupBy("_blk").agg(
-        F.collect_list(F.struct("supplier_id", "c", "z")).alias("members")
-    )
-    probes = keyed.select("supplier_id", "c", "z", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_blk"))
-
-    def dist(q):
-        return F.sqrt(
-            F.aggregate(
-                F.zip_with(q["z"], F.col("z"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x
-            )
-        )
-
-    def others_in(k):
-        # A one-argument predicate: F.filter treats a second argument as the index.
-        return lambda q: (q["c"] == k) & ~q["supplier_id"].eqNullSafe(F.col("supplier_id"))
-
-    sums = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("k"),
-                F.aggregate(
-                    F.filter(F.col("members"), others_in(k)), F.lit(0.0), lambda acc, q: acc + dist(q)
-                ).alias("d"),
-                F.size(F.filter(F.col("members"), others_in(k))).alias("m"),
-            )
-            for k in clusters
-        ]
-    )
+    every = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
+    cols = ["supplier_id", "c", *zcols]
+    probes = keyed.select(F.lit(True).alias("_probe"), F.col("_blk").alias("_pb"), every.alias("_mb"), *cols)
+    members = keyed.select(F.lit(False).alias("_probe"), every.alias("_pb"), F.col("_blk").alias("_mb"), *cols)
     partial = (
-        probes.join(blocks, "_blk", "inner")
-        .select("supplier_id", "c", F.explode(sums).alias("x"))
-        .groupBy("supplier_id", "c", F.col("x.k").alias("k"))
-        .agg(F.sum("x.d").alias("d"), F.sum("x.m").alias("m"))
+        probes.unionByName(members)
+        .groupBy("_pb", "_mb")
+        .applyInPandas(
+            _block_distance_sums(clusters, zcols),
+            "supplier_id string, c int, k int, d double, m long",
+        )
+        .groupBy("supplier_id", "c", "k")
+        .agg(F.sum("d").alias("d"), F.sum("m").alias("m"))
     )
     mean_d = F.when(F.col("m") > 0, F.col("d") / F.col("m"))
     per = partial.groupBy("supplier_id", "c").agg(

@@ -43,6 +43,17 @@ def test_silhouette_is_exact(spark):
         assert abs(got[k].mean_s - float(np.mean([v for v, c in zip(s, lab) if c == k]))) < 1e-9
 
 
+def test_silhouette_keeps_a_null_supplier_and_spans_blocks(spark):
+    rows, _ = points(spark, n=40, k=4, seed=5)
+    rows = [(None, *rows[0][1:])] + rows[1:]
+    s, lab = brute_silhouette(rows)
+    got = {r.cluster: r for r in seg.silhouette(spark.createDataFrame(rows, COLS), block_size=6).collect()}
+    assert sum(r.suppliers for r in got.values()) == 40
+    assert abs(next(iter(got.values())).overall - float(np.mean(s))) < 1e-9
+    for k in got:
+        assert abs(got[k].mean_s - float(np.mean([v for v, c in zip(s, lab) if c == k]))) < 1e-9
+
+
 def test_singleton_cluster_scores_zero(spark):
     rows, _ = points(spark, n=7)
     rows = rows[:6] + [("lonely", 9, *rows[6][2:])]
