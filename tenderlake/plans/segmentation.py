@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parse import clean_code
-from tenderlake.operators.quantiles import exact_median
+from tenderlake.operators.quantiles import exact_median, exact_percentiles
 from tenderlake.operators.shares import share_of_total
 from tenderlake.plans.warehouse import LINE_KEY, Warehouse
 
@@ -52,9 +52,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def supplier_behaviour(wh: Warehouse) -> DataFrame:
     """One behaviour row per bidding supplier (a NULL supplier is one row)."""
     bids = wh.bid_lines.select(*LINE_KEY, "supplier_id", "product_code", "bid_unit_price")
-    per_line = bids.groupBy(*LINE_KEY).agg(
-        F.count("*").alias("_n"), F.median("bid_unit_price").alias("_m")
-    )
+    # A tender line can draw a large share of all bids: the per-line median
+    # comes from the distributed operator, the row count from a partial aggregate.
+    line_median = exact_median(bids, LINE_KEY, "bid_unit_price", "_m").drop("n")
+    per_line = bids.groupBy(*LINE_KEY).agg(F.count("*").alias("_n")).join(line_median, LINE_KEY, "left")
     resolved = wh.award_lines.select(*LINE_KEY).distinct().withColumn("_resolved", F.lit(True))
     won = (
         wh.award_lines.select(*LINE_KEY, "supplier_id").distinct().withColumn("_won", F.lit(True))
@@ -204,18 +205,18 @@ def _long(df: DataFrame, cols: list[str], name: str = "measure") -> DataFrame:
 
 def describe_features(behaviour: DataFrame, cols: list[str] = MEASURES) -> DataFrame:
     """Count, mean, sample deviation, min, p50, p90, p99 and max per measure."""
-    q = F.percentile("v", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
-    per = _long(behaviour, cols).groupBy("measure").agg(
+    long = _long(behaviour, cols)
+    per = long.groupBy("measure").agg(
         F.count("v").cast("bigint").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        q.alias("_q"),
         F.max("v").alias("max"),
     )
-    return per.select(
-        "measure", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"), "max",
+    # Each measure spans every supplier: exact quantiles without one task per measure.
+    q = exact_percentiles(long, ["measure"], "v", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]).drop("n")
+    return per.join(q, "measure", "left").select(
+        "measure", "count", "mean", "std", "min", "p50", "p90", "p99", "max"
     )
 
 
@@ -565,10 +566,26 @@ def cluster_profiles(profiled: DataFrame) -> DataFrame:
     med = ["lines_bid", "segments", "institutions", "win_rate", "mean_rivals", "median_relative_price", "ticket"]
     per = profiled.groupBy("profile").agg(
         F.count("*").cast("bigint").alias("suppliers"),
-        *[F.median(F.col(c).cast("double")).cast("double").alias(c) for c in med],
         F.sum("awarded_amount").cast("double").alias("awarded"),
     )
-    return share_of_total(per, "awarded", "awarded_share")
+    # A profile can hold most suppliers: exact medians from the distributed
+    # operator over (profile, measure), turned back into one column per measure.
+    long = profiled.select(
+        "profile",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in med])
+        ).alias("x"),
+    ).select("profile", "x.measure", "x.v")
+    medians = (
+        exact_median(long, ["profile", "measure"], "v", "m")
+        .groupBy("profile")
+        .pivot("measure", med)
+        .agg(F.first("m"))
+    )
+    out = per.join(medians, per["profile"].eqNullSafe(medians["profile"]), "left").select(
+        per["profile"], "suppliers", *[medians[c].cast("double").alias(c) for c in med], "awarded"
+    )
+    return share_of_total(out, "awarded", "awarded_share")
 
 
 def cluster_z_means(profiled: DataFrame) -> DataFrame:
@@ -704,7 +721,7 @@ def supplier_benchmark(profiled: DataFrame) -> DataFrame:
         "supplier_id", "profile",
         F.explode(F.array(*[F.struct(F.lit(c).alias("indicator"), F.col(c).cast("double").alias("value")) for c in BENCHMARK_INDICATORS])).alias("x"),
     ).select("supplier_id", "profile", "x.indicator", "x.value")
-    medians = long.groupBy("profile", "indicator").agg(F.median("value").alias("profile_median"))
+    medians = exact_median(long, ["profile", "indicator"], "value", "profile_median").drop("n")
     # Share at or below among non-NULL values: the window per indicator spans
     # one row per clustered supplier, a table bounded by the supplier registry.
     w = Window.partitionBy("indicator", F.col("value").isNull()).orderBy("value")
