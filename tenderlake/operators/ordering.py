@@ -76,32 +76,34 @@ def percent_rank(df: DataFrame, value: str, name: str = "pct_rank") -> DataFrame
     return df.join(lower, value, "left").withColumn(name, pr.cast("double")).drop("_lower")
 
 
-def rank_within(
+def running_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str],
-    rank: str = "rank",
+    weight: Column,
+    name: str = "running",
     total: str = "total",
 ) -> DataFrame:
-    """0-based position of each row inside its group, and the group's size.
+    """Inclusive running sum of ``weight`` inside each group, and the group's total.
 
     A window partitioned by the group would hand a hot group to one task.
     Here rows are range-partitioned by (group, order) and checkpointed, so a
-    hot group spans many partitions; each (partition, group) slice is counted
-    - a table of about groups + partitions rows - and the slice totals become
-    offsets that each partition adds to its own row numbers. Rows tied on
-    every column they carry are interchangeable; give them a unique order
-    otherwise. NULL group keys form their own group, as in ``groupBy``.
+    hot group spans many partitions; each (partition, group) slice is summed
+    - a table of about groups + partitions rows - and the slice sums become
+    offsets that each partition adds to its own running sums. Rows tied on
+    the order are summed in an arbitrary order. NULL group keys form their
+    own group, as in ``groupBy``.
     """
     shared_dir(df.sparkSession)
     group_cols, order_cols = list(group_cols), list(order_cols)
     n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     placed = (
-        df.repartitionByRange(n_parts, *[F.col(c) for c in group_cols + order_cols])
+        df.withColumn("_rw", weight)
+        .repartitionByRange(n_parts, *[F.col(c) for c in group_cols + order_cols])
         .withColumn(_PID, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    slices = placed.groupBy(_PID, *group_cols).agg(F.count("*").alias("_slice"))
+    slices = placed.groupBy(_PID, *group_cols).agg(F.sum("_rw").alias("_slice"))
     by_group = Window.partitionBy(*group_cols)
     before = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     renamed = {g: f"_rg{i}" for i, g in enumerate(group_cols)}
@@ -115,7 +117,30 @@ def rank_within(
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))
     joined = placed.join(offsets, cond, "inner")
-    within = Window.partitionBy(_PID, *group_cols).orderBy(*order_cols)
-    return joined.withColumn(
-        rank, (F.col("_roff") + F.row_number().over(within) - 1).cast("bigint")
-    ).drop(_PID, "_rpid", "_roff", *renamed.values())
+    within = (
+        Window.partitionBy(_PID, *group_cols)
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return joined.withColumn(name, F.col("_roff") + F.sum("_rw").over(within)).drop(
+        _PID, "_rpid", "_roff", "_rw", *renamed.values()
+    )
+
+
+def rank_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    rank: str = "rank",
+    total: str = "total",
+) -> DataFrame:
+    """0-based position of each row inside its group, and the group's size.
+
+    Built on ``running_within`` with a weight of one, so a hot group never
+    lands in one task. Rows tied on every column they carry are
+    interchangeable; give them a unique order otherwise.
+    """
+    counted = running_within(df, group_cols, order_cols, F.lit(1).cast("bigint"), "_rn", total)
+    return counted.withColumn(rank, (F.col("_rn") - 1).cast("bigint")).withColumn(
+        total, F.col(total).cast("bigint")
+    ).drop("_rn")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parse import clean_code
+from tenderlake.operators.ordering import running_within
 from tenderlake.operators.quantiles import exact_median, exact_percentiles
 from tenderlake.operators.shares import share_of_total
 from tenderlake.plans.warehouse import LINE_KEY, Warehouse
@@ -722,13 +723,21 @@ def supplier_benchmark(profiled: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("indicator"), F.col(c).cast("double").alias("value")) for c in BENCHMARK_INDICATORS])).alias("x"),
     ).select("supplier_id", "profile", "x.indicator", "x.value")
     medians = exact_median(long, ["profile", "indicator"], "value", "profile_median").drop("n")
-    # Share at or below among non-NULL values: the window per indicator spans
-    # one row per clustered supplier, a table bounded by the supplier registry.
-    w = Window.partitionBy("indicator", F.col("value").isNull()).orderBy("value")
-    share = F.when(F.col("value").isNotNull(), F.cume_dist().over(w))
-    return long.join(medians, ["profile", "indicator"], "left").select(
-        "supplier_id", "indicator", "profile", "value", F.col("profile_median").cast("double"),
-        share.cast("double").alias("at_or_below"),
+    # Share at or below among non-NULL values: a running count over the
+    # distinct values of each indicator, spread over many tasks.
+    counts = long.where(F.col("value").isNotNull()).groupBy("indicator", "value").agg(
+        F.count("*").alias("_c")
+    )
+    cum = running_within(counts, ["indicator"], ["value"], F.col("_c"), "_cum", "_tot").select(
+        "indicator", "value", (F.col("_cum") / F.col("_tot")).alias("_share")
+    )
+    return (
+        long.join(medians, ["profile", "indicator"], "left")
+        .join(cum, ["indicator", "value"], "left")
+        .select(
+            "supplier_id", "indicator", "profile", "value", F.col("profile_median").cast("double"),
+            F.col("_share").cast("double").alias("at_or_below"),
+        )
     )
 
 

@@ -75,6 +75,20 @@ def test_running_totals_match_brute_force(spark):
     assert abs(totals["cw"] - acc) < 1e-9
 
 
+def test_running_within_matches_brute_force_per_group(spark):
+    from tenderlake.operators.ordering import running_within
+
+    rng = random.Random(5)
+    rows = [(i, None if i % 11 == 0 else ("hot" if i % 2 else f"g{i % 5}"), rng.randint(0, 9)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, g string, w int").repartition(5)
+    out = running_within(df, ["g"], ["w", "id"], F.col("w"), "cum", "tot")
+    got = {r.id: (r.cum, r.tot) for r in out.collect()}
+    for i, g, w in rows:
+        same = [r for r in rows if r[1] == g]
+        want = sum(r[2] for r in same if (r[2], r[0]) <= (w, i))
+        assert got[i] == (want, sum(r[2] for r in same))
+
+
 def test_row_numbers_are_a_permutation(spark):
     df = spark.range(1000).select(F.col("id"), (F.col("id") * 7919 % 1000).alias("k")).repartition(5)
     out, n = row_numbers(df, [F.col("k").asc()])
