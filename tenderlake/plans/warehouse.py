@@ -14,6 +14,8 @@ measures reuse that same partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -333,24 +335,50 @@ class Warehouse:
         )
 
 
+def _write_all(builders: dict[str, Callable[[], DataFrame]], paths: dict[str, str]) -> None:
+    """Build and write independent tables as concurrent Spark jobs; wait for all.
+
+    Builders run in the worker threads too, so eager steps inside them (such
+    as checkpoints) overlap with the other tables' jobs.
+    """
+
+    def run(build: Callable[[], DataFrame], path: str) -> None:
+        build().write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        pending = [pool.submit(run, build, paths[name]) for name, build in builders.items()]
+        for job in pending:
+            job.result()
+
+
 def write_warehouse(wh: Warehouse, root: str) -> dict[str, str]:
     """Write the six tables under ``root``, each replacing any earlier version.
 
     Facts are written before the dimensions that summarise them, and tender
     lines before bid lines; each later table reads back the already written
-    ones, so no table is computed twice and lineage stays short.
+    ones, so no table is computed twice and lineage stays short. Tables that
+    do not depend on each other are written as concurrent jobs, so one job's
+    last tasks do not leave the cluster's slots idle.
     """
     spark = wh.spark
     paths = {t: f"{root}/{t}" for t in WAREHOUSE_TABLES}
     wh.tender_lines.write.mode("overwrite").parquet(paths["tender_lines"])
     tender_lines = spark.read.parquet(paths["tender_lines"])
-    build_bid_lines(wh.stg, tender_lines).write.mode("overwrite").parquet(paths["bid_lines"])
-    wh.award_lines.write.mode("overwrite").parquet(paths["award_lines"])
+    _write_all(
+        {
+            "bid_lines": lambda: build_bid_lines(wh.stg, tender_lines),
+            "award_lines": lambda: wh.award_lines,
+            "products": lambda: wh.products,
+        },
+        paths,
+    )
     bid_lines = spark.read.parquet(paths["bid_lines"])
     award_lines = spark.read.parquet(paths["award_lines"])
-    wh.products.write.mode("overwrite").parquet(paths["products"])
-    build_institutions(wh.stg, award_lines).write.mode("overwrite").parquet(paths["institutions"])
-    build_suppliers(wh.stg, bid_lines, award_lines).write.mode("overwrite").parquet(
-        paths["suppliers"]
+    _write_all(
+        {
+            "institutions": lambda: build_institutions(wh.stg, award_lines),
+            "suppliers": lambda: build_suppliers(wh.stg, bid_lines, award_lines),
+        },
+        paths,
     )
     return paths
