@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.operators.ordering import running_within
 from tenderlake.operators.quantiles import exact_median
 from tenderlake.operators.shares import share_of_total, top_k
 from tenderlake.plans.warehouse import LINE_KEY, Warehouse
@@ -356,10 +357,13 @@ def winner_price_rank(wh: Warehouse, scope: DataFrame) -> DataFrame:
         *LINE_KEY, "supplier_id", "bid_unit_price"
     )
     # Rank = 1 + bids on the line with a strictly lower price; ties share it.
-    w = Window.partitionBy(*LINE_KEY)
-    ranked = priced.withColumn(
-        "_rank", F.rank().over(w.orderBy("bid_unit_price"))
-    ).withColumn("_n", F.count("*").over(w))
+    # A running count over (line, price) counts, spread over many tasks, so a
+    # line that draws most bids is not ranked in one task.
+    counts = priced.groupBy(*LINE_KEY, "bid_unit_price").agg(F.count("*").alias("_c"))
+    positions = running_within(counts, LINE_KEY, ["bid_unit_price"], F.col("_c"), "_cum", "_n").select(
+        *LINE_KEY, "bid_unit_price", (F.col("_cum") - F.col("_c") + 1).alias("_rank"), "_n"
+    )
+    ranked = priced.join(positions, LINE_KEY + ["bid_unit_price"], "inner")
     winners = wh.award_lines.select(*LINE_KEY, "supplier_id").distinct()
     counted = ranked.where(F.col("_n") >= 2).join(
         winners, LINE_KEY + ["supplier_id"], "left_semi"

@@ -389,12 +389,20 @@ def profile_mart(profiled: DataFrame) -> DataFrame:
 
 def inertia(wide: DataFrame, cluster: str = "cluster") -> float:
     """Within-cluster sum of squared distances to the cluster means."""
-    w = Window.partitionBy(cluster)
-    sq = reduce(
-        lambda a, b: a + b,
-        [(F.col(f"{f}_z") - F.avg(f"{f}_z").over(w)) ** 2 for f in FEATURES],
+    sq = reduce(lambda a, b: a + b, [(F.col(f"{f}_z") - F.col(f"_c_{f}")) ** 2 for f in FEATURES])
+    return float(_with_centroid(wide, cluster).select(sq.alias("d")).agg(F.sum("d")).first()[0] or 0.0)
+
+
+def _with_centroid(wide: DataFrame, cluster: str) -> DataFrame:
+    """Each row with its cluster's mean z-values as ``_c_<feature>``.
+
+    The means are a grouped aggregate (partial per task) with one row per
+    cluster - at most k rows - broadcast back, so no cluster is a single task.
+    """
+    means = wide.groupBy(F.col(cluster).alias("_ck")).agg(
+        *[F.avg(f"{f}_z").alias(f"_c_{f}") for f in FEATURES]
     )
-    return float(wide.select(sq.alias("d")).agg(F.sum("d")).first()[0] or 0.0)
+    return wide.join(F.broadcast(means), F.col(cluster).eqNullSafe(F.col("_ck")), "inner").drop("_ck")
 
 
 def _block_distance_sums(clusters: list[int], zcols: list[str]):
@@ -498,9 +506,8 @@ def silhouette(wide: DataFrame, cluster: str = "cluster", block_size: int = 2048
 
 def davies_bouldin(wide: DataFrame, cluster: str = "cluster") -> tuple[int, float | None]:
     """(clusters, index): mean over clusters of the worst (S_i + S_j) / d(c_i, c_j)."""
-    w = Window.partitionBy(cluster)
-    d = F.sqrt(reduce(lambda a, b: a + b, [(F.col(f"{f}_z") - F.avg(f"{f}_z").over(w)) ** 2 for f in FEATURES]))
-    spread = wide.select(cluster, d.alias("d")).groupBy(cluster).agg(F.avg("d").alias("S"))
+    d = F.sqrt(reduce(lambda a, b: a + b, [(F.col(f"{f}_z") - F.col(f"_c_{f}")) ** 2 for f in FEATURES]))
+    spread = _with_centroid(wide, cluster).select(cluster, d.alias("d")).groupBy(cluster).agg(F.avg("d").alias("S"))
     cents = {c[cluster]: c for c in centroids(wide, cluster)}
     S = {r[cluster]: r["S"] for r in spread.collect()}
     ks = sorted(cents)

@@ -74,6 +74,14 @@ def test_davies_bouldin_matches_formula(spark):
     assert n == 3 and abs(got - want) < 1e-9
 
 
+def test_inertia_matches_formula(spark):
+    rows, df = points(spark)
+    X = np.array([r[2:] for r in rows])
+    lab = np.array([r[1] for r in rows])
+    want = sum(((X[lab == k] - X[lab == k].mean(0)) ** 2).sum() for k in set(lab))
+    assert abs(seg.inertia(df) - want) < 1e-9
+
+
 def test_adjusted_rand_ignores_label_names(spark):
     df = spark.createDataFrame(
         [(i, i % 3, ["a", "b", "c"][i % 3]) for i in range(30)], "id int, x int, y string"
