@@ -23,6 +23,7 @@ from tenderlake.plans import (
     predictions,
     search,
     segmentation,
+    trends,
 )
 from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
 from tenderlake.session import shared_dir
@@ -567,3 +568,18 @@ def quick_model_search(spark, staging_dir):
 def quick_select_k(spark, staging_dir):
     """Choice of k with two k-means restarts per fit instead of twenty."""
     return select_k(spark, staging_dir, n_init=2)
+
+
+def supplier_win_rate_trend(spark, staging_dir):
+    """Per supplier and bid month: bid lines submitted, lines won and win rate."""
+    return trends.supplier_win_rate_trend(warehouse(spark, staging_dir))
+
+
+def buyer_award_delay_by_procedure(spark, staging_dir):
+    """Quartiles of days from bid opening to award per buyer and procedure type."""
+    return trends.buyer_award_delay_by_procedure(warehouse(spark, staging_dir))
+
+
+def split_award_share(spark, staging_dir):
+    """Per segment: awarded lines, lines split between two or more winners, share."""
+    return trends.split_award_share(warehouse(spark, staging_dir))
