@@ -583,3 +583,8 @@ def buyer_award_delay_by_procedure(spark, staging_dir):
 def split_award_share(spark, staging_dir):
     """Per segment: awarded lines, lines split between two or more winners, share."""
     return trends.split_award_share(warehouse(spark, staging_dir))
+
+
+def segment_price_trend(spark, staging_dir):
+    """Per segment and award month: median awarded-to-estimated unit price ratio."""
+    return trends.segment_price_trend(warehouse(spark, staging_dir))

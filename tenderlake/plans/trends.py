@@ -1,5 +1,6 @@
 """Follow-up reports over the warehouse: how suppliers' success evolves, how
-long buyers take to award after bids open, and how often awards are split.
+long buyers take to award after bids open, how often awards are split, and how
+awarded prices move against the estimates over time.
 
 All three are grouped aggregates over the facts; joins are on the tender-line
 key (and supplier), so a hot line or supplier is split by AQE's skew handling
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parse import clean_code
+from tenderlake.operators.quantiles import exact_median
 from tenderlake.plans.warehouse import LINE_KEY, Warehouse
 
 
@@ -91,3 +93,28 @@ def split_award_share(wh: Warehouse) -> DataFrame:
     return per.withColumn(
         "split_share", (F.col("split_lines") / F.col("awarded_lines")).cast("double")
     )
+
+
+def segment_price_trend(wh: Warehouse) -> DataFrame:
+    """Per product segment and award month: the median awarded unit price over
+    the line's estimated unit price, and how many award lines it covers.
+
+    Award lines with a positive unit price on tender lines with a positive
+    estimate and a known segment count, over the whole history. A segment's
+    month can hold many award lines, so the median comes from the distributed
+    order-statistics operator.
+    """
+    lines = wh.clean_tender_lines.where(
+        F.col("segment").isNotNull() & (F.col("est_unit_price") > 0)
+    ).select(*LINE_KEY, "segment", "est_unit_price")
+    ratios = (
+        wh.award_lines.where(F.col("award_unit_price") > 0)
+        .join(lines, LINE_KEY, "inner")
+        .select(
+            "segment",
+            F.trunc("awarded_on", "month").alias("month"),
+            (F.col("award_unit_price") / F.col("est_unit_price")).alias("ratio"),
+        )
+    )
+    med = exact_median(ratios, ["segment", "month"], "ratio", "median_award_ratio")
+    return med.select("segment", "month", F.col("n").alias("award_lines"), "median_award_ratio")
