@@ -61,13 +61,14 @@ def line_competition(
         (F.col("_g") - F.col("_j")).alias("_b"),
         F.floor((rest - 1) / 2).alias("_r1"),
         F.floor(rest / 2).alias("_r2"),
+        "_m",
     )
     own_counts = below.groupBy(*keys, "_s").agg(
+        F.max("_m").alias("_m"),
         F.count(F.when(F.col("_b") <= F.col("_r1"), 1)).alias("_c1"),
         F.count(F.when(F.col("_b") <= F.col("_r2"), 1)).alias("_c2"),
     )
     line_size = in_line.groupBy(*keys).agg(F.max("_N").alias("_N"))
-    own_size = in_own.groupBy(*keys, "_s").agg(F.max("_m").alias("_m"))
 
     # Every (line, supplier) pair, priced or not: a supplier without a price
     # on the line still has rivals.
@@ -75,7 +76,6 @@ def line_competition(
     bidders = pairs.groupBy(*keys).agg(F.count("*").alias("_bidders"))
 
     with_sizes = _join_null_safe(pairs, line_size, keys, "left")
-    with_sizes = _join_null_safe(with_sizes, own_size, keys + ["_s"], "left")
     with_sizes = _join_null_safe(with_sizes, own_counts, keys + ["_s"], "left")
     rest_all = F.coalesce(F.col("_N"), F.lit(0)) - F.coalesce(F.col("_m"), F.lit(0))
     targets = with_sizes.select(
