@@ -89,6 +89,23 @@ def test_running_within_matches_brute_force_per_group(spark):
         assert got[i] == (want, sum(r[2] for r in same))
 
 
+def test_rank_within_numbers_each_group_from_zero(spark):
+    from tenderlake.operators.ordering import rank_within
+
+    rng = random.Random(9)
+    rows = [(i, None if i % 13 == 0 else ("hot" if i % 3 else f"g{i % 4}"), rng.randint(0, 5)) for i in range(700)]
+    df = spark.createDataFrame(rows, "id int, g string, v int").repartition(4)
+    out = rank_within(df, ["g"], ["v", "id"], "pos", "size").collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.v, r.id, r.pos, r.size))
+    assert sum(len(x) for x in by_group.values()) == len(rows)
+    for g, items in by_group.items():
+        items.sort()
+        assert [pos for _, _, pos, _ in items] == list(range(len(items)))
+        assert {size for *_, size in items} == {len(items)}
+
+
 def test_row_numbers_are_a_permutation(spark):
     df = spark.range(1000).select(F.col("id"), (F.col("id") * 7919 % 1000).alias("k")).repartition(5)
     out, n = row_numbers(df, [F.col("k").asc()])
