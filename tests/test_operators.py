@@ -62,6 +62,28 @@ def test_rival_median_matches_brute_force_on_a_hot_line(spark):
         assert got[i][1] == want, (i, line, sup)
 
 
+def test_merge_versions_equals_newest_over_the_union(spark):
+    from tenderlake.streaming.restated import merge_versions
+
+    rng = random.Random(4)
+    state_rows = {}
+    for k in range(60):
+        key = None if k == 0 else f"k{k}"
+        state_rows[key] = (key, f"v{rng.randint(0, 3)}", f"2025{rng.randint(1, 6):02d}")
+    batch_rows = [
+        (None if rng.random() < 0.05 else f"k{rng.randint(0, 90)}", f"v{rng.randint(0, 3)}", f"2025{rng.randint(1, 9):02d}")
+        for _ in range(120)
+    ]
+    schema = "k string, v string, period string"
+    state = latest_per_key(spark.createDataFrame(list(state_rows.values()), schema), ["k"])
+    batch = spark.createDataFrame(batch_rows, schema)
+    got = sorted(merge_versions(state, batch, ["k"]).collect(), key=lambda r: (r.k is None, r.k or ""))
+    want = sorted(
+        latest_per_key(state.unionByName(batch), ["k"]).collect(), key=lambda r: (r.k is None, r.k or "")
+    )
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
 def test_running_totals_match_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, rng.randint(0, 20), rng.random()) for i in range(500)]
