@@ -34,8 +34,11 @@ from tenderlake.session import scratch_path
 PARITY = 32
 #: Fragments in which the overlaps of a pair are counted.
 COUNTED = 4
-#: Nodes that are compared at a time with all others of their bucket.
-ROWS = 512
+#: Buckets of up to so many nodes are compared together.
+SMALL = 64
+#: Nodes of a larger bucket that are compared at a time with all others in it.
+ROWS = 256
+FAR = 1 << 40
 
 NODES = "doc_id bigint, size bigint, node bigint, parity binary, fragments array<bigint>"
 
@@ -172,61 +175,85 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     node proposes only the one that its parities are closest to.
     """
 
-    def differ(group: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        node, size, root, parity = (group[k] for k in ("node", "size", "root", "parity"))
-        for a in range(0, len(node), ROWS):
-            part = slice(a, a + ROWS)
-            distance = np.zeros((len(node[part]), len(node)), np.int64)
-            for word in range(parity.shape[1]):
-                distance += np.bitwise_count(parity[part, None, word] ^ parity[None, :, word])
-            # |A or B| is at least half of |A| + |B| + distance, and distance at most its (100 - percent) %.
-            together = size[part, None] + size[None, :]
-            near = (root[part, None] != root[None, :]) & (
-                200 * distance <= (100 - percent) * (together + distance)
-            ) & (100 * np.minimum(size[part, None], size) >= percent * np.maximum(size[part, None], size))
-            if nearest:
-                best = np.where(near, distance, 1 << 40).argmin(axis=1)
-                rows = np.flatnonzero(near[np.arange(len(best)), best])
-                yield node[part][rows], node[best[rows]]
-            else:
-                i, j = np.nonzero(near)
-                yield node[part][i], node[j]
+    def near(block: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """How far the parities of rows i and j differ; FAR where they cannot be similar or are linked."""
+        distance = np.bitwise_count(block["parity"][i] ^ block["parity"][j]).sum(axis=-1, dtype=np.int64)
+        a, b = block["size"][i], block["size"][j]
+        # |A or B| is at least half of |A| + |B| + distance, and distance at most its (100 - percent) %.
+        possible = (
+            (block["root"][i] != block["root"][j])
+            & (200 * distance <= (100 - percent) * (a + b + distance))
+            & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+        )
+        return np.where(possible, distance, FAR)
+
+    def proposed(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows that are to be paired. Small buckets are compared together, step by step, large ones row by row."""
+        edges = np.flatnonzero(np.diff(block["fragment"], prepend=block["fragment"][0] - 1, append=block["fragment"][-1] + 1))
+        end = np.repeat(edges[1:], np.diff(edges))
+        large = np.diff(edges) > SMALL
+        best, partner = np.full(len(end), FAR), np.zeros(len(end), np.int64)
+        rows = np.flatnonzero(np.repeat(~large, np.diff(edges)))
+        for step in range(1, SMALL):
+            rows = rows[rows + step < end[rows]]
+            if not len(rows):
+                break
+            distance = near(block, rows, rows + step)
+            if not nearest:
+                yield rows[distance < FAR], rows[distance < FAR] + step
+                continue
+            for own, other in ((rows, rows + step), (rows + step, rows)):
+                closer = distance < best[own]
+                best[own[closer]], partner[own[closer]] = distance[closer], other[closer]
+        for first, last in zip(edges[:-1][large], edges[1:][large], strict=True):
+            every = np.arange(first, last)
+            for a in range(first, last, ROWS):
+                own = every[a - first : a - first + ROWS]
+                distance = near(block, own[:, None], every[None, :])
+                if nearest:
+                    best[own], partner[own] = distance.min(axis=1), every[distance.argmin(axis=1)]
+                else:
+                    i, j = np.nonzero(distance < FAR)
+                    yield own[i], every[j]
+        if nearest:
+            yield np.flatnonzero(best < FAR), partner[best < FAR]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            for a, b in differ(group):
-                low, high = np.minimum(a, b), np.maximum(a, b)
-                keep = np.unique(np.stack([low, high], axis=1), axis=0) if len(low) else np.zeros((0, 2), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keep[:, 0]), pa.array(keep[:, 1])], ["a", "b"])
+        for block in _blocks(batches):
+            for i, j in proposed(block):
+                a, b = block["node"][i], block["node"][j]
+                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return (
         buckets.select("fragment", "node", "size", "root", "parity")
-        .repartition("fragment").sortWithinPartitions("fragment")
+        .repartition(_tasks(buckets), "fragment").sortWithinPartitions("fragment")
         .mapInArrow(run, "a bigint, b bigint").distinct()
     )
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """The rows of each fragment, from batches that are sorted by it."""
-    held: list[dict[str, np.ndarray]] = []
+def _tasks(df: DataFrame) -> int:
+    """A fixed number of tasks, as Spark would merge those with few bytes, however much they compute."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def joined() -> dict[str, np.ndarray]:
-        return {k: np.concatenate([h[k] for h in held]) for k in held[0]}
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """Blocks of whole buckets, from batches that are sorted by fragment."""
+    held: list[dict[str, np.ndarray]] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = {k: batch[k].to_numpy() for k in ("fragment", "node", "size", "root")}
         columns["parity"] = np.frombuffer(b"".join(batch["parity"].to_pylist()), np.uint64).reshape(-1, PARITY // 8)
-        edges = np.flatnonzero(np.diff(columns["fragment"])) + 1
-        for a, b in zip([0, *edges], [*edges, batch.num_rows], strict=True):
-            part = {k: v[a:b] for k, v in columns.items()}
-            if held and held[0]["fragment"][0] != part["fragment"][0]:
-                yield joined()
-                held = []
-            held.append(part)
+        held.append(columns)
+        last = columns["fragment"][-1]
+        if held[0]["fragment"][0] != last:
+            cut = int(np.searchsorted(columns["fragment"], last))
+            held[-1] = {k: v[:cut] for k, v in columns.items()}
+            yield {k: np.concatenate([h[k] for h in held]) for k in columns}
+            held = [{k: v[cut:] for k, v in columns.items()}]
     if held:
-        yield joined()
+        yield {k: np.concatenate([h[k] for h in held]) for k in held[0]}
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -249,7 +276,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                     ["node", "part", "grams"],
                 )
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text").mapInArrow(
+    return docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text").repartition(_tasks(docs)).mapInArrow(
         run, "node bigint, part int, grams binary"
     )
 
