@@ -19,7 +19,7 @@ most false candidates before they are paired; no possible link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from tenderlake.llm import arrays
 from tenderlake.llm.components import components
 from tenderlake.session import scratch_path
 
-#: Bytes of parities per node.
-PARITY = 32
+#: Bytes of parities per node, and of their sum in blocks, which buckets carry.
+PARITY, SHORT = 256, 32
 #: Fragments in which the overlaps of a pair are counted.
 COUNTED = 4
 #: Buckets of up to so many nodes are compared together.
@@ -40,7 +40,7 @@ SMALL = 64
 ROWS = 256
 FAR = 1 << 40
 
-NODES = "doc_id bigint, size bigint, node bigint, parity binary, fragments array<bigint>"
+NODES = "doc_id bigint, size bigint, node bigint, parity binary"
 
 
 def ngrams(data: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,35 +113,60 @@ class Cuts:
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _nodes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document: its set's size, hash, parities and fragments, the latter once per task and set."""
+def _hashed(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
+    """A function from batches of texts to (batch, hash of each text's n-grams, n-grams, where each text's start)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts, seen = Cuts(percent), set()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
         for whole in batches:
             for a in range(0, whole.num_rows, 1000):
                 batch = whole.slice(a, 1000)
                 grams, at = ngrams(*arrays.utf8(batch["text"]), n)
-                sizes = np.diff(at)
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                bits = np.bincount(text * 256 + (grams & np.uint64(255)).astype(np.int64), minlength=len(sizes) * 256)
-                parity = np.packbits((bits & 1).astype(bool).reshape(-1, 256), axis=1)
-                nodes, fragments = [], []
-                for i, j in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-                    own = grams[i:j]
-                    node = int(arrays.mix(arrays.mix(own).sum(keepdims=True) + np.uint64(j - i)).view(np.int64)[0])
-                    nodes.append(node)
-                    fragments.append(cuts.fragments(own).view(np.int64) if j > i and node not in seen else None)
-                    seen.add(node)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                     pa.array([p.tobytes() for p in parity], pa.binary()), pa.array(fragments, pa.list_(pa.int64()))],
-                    ["doc_id", "size", "node", "parity", "fragments"],
-                )
+                total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(arrays.mix(grams), dtype=np.uint64)))
+                nodes = arrays.mix(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64))
+                yield batch, nodes.view(np.int64), grams, at
+
+    return run
+
+
+def _nodes(docs: DataFrame, n: int) -> DataFrame:
+    """One row per document: the size, hash and parities of its set."""
+    hashed = _hashed(n)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = PARITY * 8
+        for batch, nodes, grams, at in hashed(batches):
+            text = np.repeat(np.arange(len(nodes)), np.diff(at))
+            odd = np.bincount(text * bits + (grams & np.uint64(bits - 1)).astype(np.int64), minlength=len(nodes) * bits) & 1
+            parity = np.packbits(odd.astype(bool).reshape(-1, bits), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), pa.array(np.diff(at)), pa.array(nodes),
+                 pa.array([p.tobytes() for p in parity], pa.binary())],
+                ["doc_id", "size", "node", "parity"],
+            )
 
     return docs.select("doc_id", "text").mapInArrow(run, NODES)
 
 
+def _fragments(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(fragment, node) for the fragments of every set; a task lists equal sets once."""
+    hashed = _hashed(n)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts, seen = Cuts(percent), set()
+        for _, nodes, grams, at in hashed(batches):
+            found, owners = [np.zeros(0, np.uint64)], []
+            for node, i, j in zip(nodes.tolist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
+                new = j > i and node not in seen
+                seen.add(node)
+                found.append(cuts.fragments(grams[i:j]) if new else found[0])
+                owners.append(len(found[-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, owners))], ["fragment", "node"]
+            )
+
+    return docs.select("text").mapInArrow(run, "fragment bigint, node bigint")
+
+
 def shared(fragments: DataFrame) -> DataFrame:
     """The rows (fragment, node) whose fragment several nodes have, without repeats."""
 
@@ -168,26 +193,33 @@ def shared(fragments: DataFrame) -> DataFrame:
     return fragments.repartition("fragment").mapInArrow(run, "fragment bigint, node bigint")
 
 
+def _may_be_similar(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many parities sets of sizes a and b differ, and whether they can be similar at all.
+
+    |A or B| is at least half of a + b + distance, and distance at most its (100 - percent) %.
+    """
+    distance = np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64)
+    possible = (200 * distance <= (100 - percent) * (a + b + distance)) & (
+        100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+    )
+    return distance, possible
+
+
 def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Candidates (a, b), a < b, among the nodes of each fragment that are in different components.
+    """Candidates (a, b, distance) among the nodes of each fragment that are in different components.
 
     ``buckets`` has fragment, node, size, parity and root. With ``nearest``, each
-    node proposes only the one that its parities are closest to.
+    node a proposes only the one that its parities are closest to.
     """
 
     def near(block: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """How far the parities of rows i and j differ; FAR where they cannot be similar or are linked."""
-        distance = np.bitwise_count(block["parity"][i] ^ block["parity"][j]).sum(axis=-1, dtype=np.int64)
-        a, b = block["size"][i], block["size"][j]
-        # |A or B| is at least half of |A| + |B| + distance, and distance at most its (100 - percent) %.
-        possible = (
-            (block["root"][i] != block["root"][j])
-            & (200 * distance <= (100 - percent) * (a + b + distance))
-            & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+        distance, possible = _may_be_similar(
+            block["parity"][i], block["parity"][j], block["size"][i], block["size"][j], percent
         )
-        return np.where(possible, distance, FAR)
+        return np.where(possible & (block["root"][i] != block["root"][j]), distance, FAR)
 
-    def proposed(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def proposed(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows that are to be paired. Small buckets are compared together, step by step, large ones row by row."""
         edges = np.flatnonzero(np.diff(block["fragment"], prepend=block["fragment"][0] - 1, append=block["fragment"][-1] + 1))
         end = np.repeat(edges[1:], np.diff(edges))
@@ -200,7 +232,7 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 break
             distance = near(block, rows, rows + step)
             if not nearest:
-                yield rows[distance < FAR], rows[distance < FAR] + step
+                yield rows[distance < FAR], rows[distance < FAR] + step, distance[distance < FAR]
                 continue
             for own, other in ((rows, rows + step), (rows + step, rows)):
                 closer = distance < best[own]
@@ -214,22 +246,39 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
                     best[own], partner[own] = distance.min(axis=1), every[distance.argmin(axis=1)]
                 else:
                     i, j = np.nonzero(distance < FAR)
-                    yield own[i], every[j]
+                    yield own[i], every[j], distance[i, j]
         if nearest:
-            yield np.flatnonzero(best < FAR), partner[best < FAR]
+            yield np.flatnonzero(best < FAR), partner[best < FAR], best[best < FAR]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            for i, j in proposed(block):
-                a, b = block["node"][i], block["node"][j]
-                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            for i, j, distance in proposed(block):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block["node"][i]), pa.array(block["node"][j]), pa.array(distance)], ["a", "b", "distance"]
+                )
 
-    return (
+    found = (
         buckets.select("fragment", "node", "size", "root", "parity")
         .repartition(_tasks(buckets), "fragment").sortWithinPartitions("fragment")
-        .mapInArrow(run, "a bigint, b bigint").distinct()
+        .mapInArrow(run, "a bigint, b bigint, distance bigint")
     )
+    if nearest:
+        found = found.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("m")).select("a", "m.b")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that all parities of both sets allow to be similar."""
+
+    def run(x: pa.Array, y: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint64).reshape(-1, PARITY // 8) for v in (x, y))
+        return pa.array(_may_be_similar(x, y, a.to_numpy(), b.to_numpy(), percent)[1])
+
+    left, right = (
+        nodes.select(F.col("node").alias(k), F.col("parity").alias(f"p{k}"), F.col("size").alias(f"s{k}")) for k in "ab"
+    )
+    may = F.arrow_udf(run, "boolean")
+    return pairs.join(left, "a").join(right, "b").filter(may("pa", "pb", "sa", "sb")).select("a", "b")
 
 
 def _tasks(df: DataFrame) -> int:
@@ -244,7 +293,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
         if not batch.num_rows:
             continue
         columns = {k: batch[k].to_numpy() for k in ("fragment", "node", "size", "root")}
-        columns["parity"] = np.frombuffer(b"".join(batch["parity"].to_pylist()), np.uint64).reshape(-1, PARITY // 8)
+        columns["parity"] = np.frombuffer(b"".join(batch["parity"].to_pylist()), np.uint64).reshape(-1, SHORT // 8)
         held.append(columns)
         last = columns["fragment"][-1]
         if held[0]["fragment"][0] != last:
@@ -291,10 +340,8 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     )
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar, by overlaps that are counted per part and summed."""
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = _kept(_sets(docs, nodes.join(ends, "node").select("node", "doc_id"), n).dropDuplicates(["node", "part"]), "sets")
     left = sets.select(F.col("node").alias("a"), "part", F.col("grams").alias("x"))
     right = sets.select(F.col("node").alias("b"), "part", F.col("grams").alias("y"))
     count = F.arrow_udf(_overlap, "bigint")
@@ -307,6 +354,12 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, percent:
     return both.filter(100 * F.col("common") >= percent * (F.col("together") - F.col("common"))).select("a", "b")
 
 
+def _folded(parity: pa.Array) -> pa.Array:
+    """The parities of ``SHORT`` bytes that those of ``PARITY`` bytes imply."""
+    every = np.frombuffer(b"".join(parity.to_pylist()), np.uint8).reshape(-1, PARITY // SHORT, SHORT)
+    return pa.array([p.tobytes() for p in np.bitwise_xor.reduce(every, axis=1)], pa.binary())
+
+
 def _kept(df: DataFrame, name: str) -> DataFrame:
     """``df``, written once to the shared folder."""
     path = scratch_path(df.sparkSession, name)
@@ -323,23 +376,26 @@ def similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     alone. One row per input row; repeated rows are copies of each other. Other
     columns are ignored.
     """
-    found = _kept(_nodes(docs, n, percent), "nodes")
+    found = _kept(_nodes(docs, n), "nodes")
     nodes = _kept(
         found.filter("size > 0").groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parity").alias("parity")),
         "sets",
     )
-    common = shared(found.select(F.explode("fragments").alias("fragment"), "node"))
-    buckets = _kept(common.join(nodes.drop("doc_id"), "node"), "buckets")
+    folded = F.arrow_udf(_folded, "binary")
+    short = nodes.select("node", "size", folded("parity").alias("parity"))
+    buckets = _kept(shared(_fragments(docs, n, percent)).join(short, "node"), "buckets")
     first = _kept(_pairs(buckets.withColumn("root", F.col("node")), percent, nearest=True), "pairs")
-    links = _kept(_links(docs, nodes, first, n, percent), "links")
+    # Whoever is in a pair of the second round has a partner in the first.
+    ends = first.select(F.col("a").alias("node")).union(first.select("b")).distinct()
+    sets = _kept(_sets(docs, nodes.join(ends, "node").select("node", "doc_id"), n).dropDuplicates(["node", "part"]), "sets")
+    links = _kept(_links(sets, _likely(first, nodes, percent), percent), "links")
     roots = components(links)
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = _kept(_pairs(placed, percent, nearest=False).join(first, ["a", "b"], "left_anti"), "pairs")
-    if rest.take(1):
-        more = _kept(_links(docs, nodes, rest, n, percent), "links")
-        if more.take(1):
-            roots = components(links.union(more))
+    rest = _pairs(placed, percent, nearest=False).join(first, ["a", "b"], "left_anti")
+    more = _kept(_links(sets, _likely(rest, nodes, percent), percent), "links")
+    if more.take(1):
+        roots = components(links.union(more))
     label = F.when(F.col("size") > 0, F.coalesce("root", "node"))
     labelled = found.select("doc_id", "size", "node").join(roots, "node", "left").select("doc_id", "size", label.alias("label"))
     least = labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
