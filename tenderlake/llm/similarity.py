@@ -39,6 +39,7 @@ SMALL = 64
 #: Nodes of a larger bucket that are compared at a time with all others in it.
 ROWS = 256
 FAR = 1 << 40
+FILTER_BITS = 1 << 24
 
 NODES = "doc_id bigint, size bigint, node bigint, parity binary"
 
@@ -307,29 +308,51 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
 
 def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """(node, part, grams): the n-grams of the wanted (node, doc_id), in parts of the global order."""
+    hashed = _hashed(n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for a in range(0, whole.num_rows, 500):
-                batch = whole.slice(a, 500)
-                grams, at = ngrams(*arrays.utf8(batch["text"]), n)
-                nodes, parts, content = [], [], []
-                for node, i, j in zip(batch["node"].to_pylist(), at[:-1], at[1:], strict=True):
-                    cuts = np.searchsorted(grams[i:j], [np.uint64(k << 62) for k in range(1, COUNTED)]) + i
-                    for k, (x, y) in enumerate(zip([i, *cuts], [*cuts, j], strict=True)):
-                        nodes.append(node)
-                        parts.append(k)
-                        content.append(grams[x:y].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes, pa.int64()), pa.array(parts, pa.int32()), pa.array(content, pa.binary())],
-                    ["node", "part", "grams"],
-                )
+        for batch, found, grams, at in hashed(batches):
+            nodes, parts, content = [], [], []
+            for node, own, i, j in zip(batch["node"].to_pylist(), found.tolist(), at[:-1], at[1:], strict=True):
+                if node != own:  # another text under the same doc_id
+                    continue
+                cuts = np.searchsorted(grams[i:j], np.arange(1, COUNTED, dtype=np.uint64) << np.uint64(62)) + i
+                for k, (x, y) in enumerate(zip([i, *cuts], [*cuts, j], strict=True)):
+                    nodes.append(node)
+                    parts.append(k)
+                    content.append(grams[x:y].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array(parts, pa.int32()), pa.array(content, pa.binary())],
+                ["node", "part", "grams"],
+            )
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text").repartition(_tasks(docs)).mapInArrow(
-        run, "node bigint, part int, grams binary"
+    return (
+        _probably(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id").select("node", "text")
+        .mapInArrow(run, "node bigint, part int, grams binary")
     )
 
 
+def _probably(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not wanted, so that a join moves few texts.
+
+    The filter is a bitmap of ``FILTER_BITS`` bits, whatever the number of rows.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = wanted.groupBy(F.floor(place / 32).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(32)).cast("int"))).alias("bits")
+    )
+    bits = np.zeros(FILTER_BITS // 32, np.int64)
+    for word, own in words.collect():
+        bits[word] = own
+    sent = docs.sparkSession.sparkContext.broadcast(bits.astype(np.uint32))
+
+    def has(at: pa.Array) -> pa.Array:
+        at = at.to_numpy()
+        return pa.array((sent.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
+
+    return docs.filter(F.arrow_udf(has, "boolean")(place))
+
+
 def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(
         [
@@ -340,15 +363,21 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     )
 
 
-def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar, by overlaps that are counted per part and summed."""
-    left = sets.select(F.col("node").alias("a"), "part", F.col("grams").alias("x"))
-    right = sets.select(F.col("node").alias("b"), "part", F.col("grams").alias("y"))
+def _links(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, n: int, percent: int) -> DataFrame:
+    """The candidates that are similar, by overlaps that are counted per part and summed."""
+    pairs = _kept(_likely(candidates, nodes, percent), "pairs")
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = _kept(nodes.join(ends, "node").select("node", "doc_id"), "wanted")
+    sets = _kept(_sets(docs, wanted, n), "sets")
+    # Both joins have the same key, so the sets are moved once.
+    parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COUNTED - 1))))
+    left, right = (sets.select(F.col("node").alias(k), "part", F.col("grams").alias(f"g{k}")) for k in "ab")
     count = F.arrow_udf(_overlap, "bigint")
     both = (
-        pairs.join(left, "a").join(right, ["b", "part"])
-        .select("a", "b", count("x", "y").alias("common"),
-                ((F.octet_length("x") + F.octet_length("y")) / 8).cast("bigint").alias("together"))
+        parts.join(left, ["a", "part"]).join(right, ["b", "part"])
+        .select("a", "b", "part", count("ga", "gb").alias("common"),
+                ((F.octet_length("ga") + F.octet_length("gb")) / 8).cast("bigint").alias("together"))
+        .groupBy("a", "b", "part").agg(F.max("common").alias("common"), F.max("together").alias("together"))
         .groupBy("a", "b").agg(F.sum("common").alias("common"), F.sum("together").alias("together"))
     )
     return both.filter(100 * F.col("common") >= percent * (F.col("together") - F.col("common"))).select("a", "b")
@@ -386,14 +415,11 @@ def similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     short = nodes.select("node", "size", folded("parity").alias("parity"))
     buckets = _kept(shared(_fragments(docs, n, percent)).join(short, "node"), "buckets")
     first = _kept(_pairs(buckets.withColumn("root", F.col("node")), percent, nearest=True), "pairs")
-    # Whoever is in a pair of the second round has a partner in the first.
-    ends = first.select(F.col("a").alias("node")).union(first.select("b")).distinct()
-    sets = _kept(_sets(docs, nodes.join(ends, "node").select("node", "doc_id"), n).dropDuplicates(["node", "part"]), "sets")
-    links = _kept(_links(sets, _likely(first, nodes, percent), percent), "links")
+    links = _kept(_links(docs, nodes, first, n, percent), "links")
     roots = components(links)
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rest = _pairs(placed, percent, nearest=False).join(first, ["a", "b"], "left_anti")
-    more = _kept(_links(sets, _likely(rest, nodes, percent), percent), "links")
+    more = _kept(_links(docs, nodes, rest, n, percent), "links")
     if more.take(1):
         roots = components(links.union(more))
     label = F.when(F.col("size") > 0, F.coalesce("root", "node"))
