@@ -25,8 +25,8 @@ from tenderlake.plans import (
     segmentation,
     trends,
 )
-from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
-from tenderlake.session import shared_dir
+from tenderlake.plans.warehouse import COMPLETE, WAREHOUSE_TABLES, Warehouse, write_warehouse
+from tenderlake.session import publish_dir, shared_dir
 from tenderlake.sources.staging import STAGING_TABLES, Staging
 
 DEFAULT_SEGMENT = 42
@@ -36,7 +36,7 @@ DEFAULT_MONTHS = 12
 def publish_root(spark: SparkSession, staging_dir: str) -> str:
     """Folder where the jobs publish tables built from ``staging_dir``."""
     tag = hashlib.sha1(staging_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tenderlake/{tag}"
+    return f"{publish_dir(spark)}/tenderlake/{tag}"
 
 
 def staging_warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
@@ -55,7 +55,7 @@ def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
     """
     stg = Staging.read(spark, staging_dir)
     root = warehouse_root(spark, staging_dir, stg)
-    if not _exists(spark, f"{root}/{WAREHOUSE_TABLES[-1]}/_SUCCESS"):
+    if not _exists(spark, f"{root}/{COMPLETE}/_SUCCESS"):
         write_warehouse(Warehouse.from_staging(stg), root)
     wh = Warehouse.read(spark, root)
     wh.stg = stg
@@ -560,16 +560,6 @@ def opportunity_map(spark, staging_dir, min_lines=100):
     return _publish(mart, f"{publish_root(spark, staging_dir)}/marts/opportunity_map")
 
 
-def quick_model_search(spark, staging_dir):
-    """Random search with a small budget: two candidates per family, five folds."""
-    return model_search(spark, staging_dir, n_iter=2, n_splits=5)
-
-
-def quick_select_k(spark, staging_dir):
-    """Choice of k with two k-means restarts per fit instead of twenty."""
-    return select_k(spark, staging_dir, n_init=2)
-
-
 def supplier_win_rate_trend(spark, staging_dir):
     """Per supplier and bid month: bid lines submitted, lines won and win rate."""
     return trends.supplier_win_rate_trend(warehouse(spark, staging_dir))

@@ -376,13 +376,13 @@ def approx_price_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_bidders(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct bidders per segment and month (HyperLogLog++)."""
+def approx_distinct_bidders(wh: Warehouse, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct bidders per segment and month (HyperLogLog sketches of 2^lg_k registers)."""
     rows = wh.bid_lines.where(F.col("bid_on").isNotNull() & F.col("supplier_id").isNotNull())
     return rows.groupBy(
         code_segment(clean_code("product_code")).alias("segment"),
         F.trunc("bid_on", "month").alias("month"),
     ).agg(
         F.count("*").cast("bigint").alias("bid_lines"),
-        F.approx_count_distinct("supplier_id", rsd).cast("bigint").alias("bidders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("supplier_id", F.lit(lg_k))).cast("bigint").alias("bidders"),
     )

@@ -17,6 +17,8 @@ so no row per pair of suppliers is ever produced.
 from __future__ import annotations
 
 import math
+import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -306,24 +308,34 @@ def correlation_matrix(wide: DataFrame, cols: list[str] = FEATURES) -> DataFrame
 # ------------------------------------------------------------------ clustering
 
 
+#: k-means restarts that the driver submits at the same time.
+RESTARTS_AT_ONCE = 8
+
+
 def z_vectors(wide: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"{f}_z" for f in FEATURES], outputCol="z").transform(wide)
 
 
 def kmeans_best(wide: DataFrame, k: int = 4, n_init: int = 20, seed: int = 42):
     """k-means on the z vectors, keeping the restart with the lowest
-    within-cluster sum of squares. Restart i uses seed ``seed + i``."""
+    within-cluster sum of squares. Restarts run at the same time, each with a
+    seed drawn from ``seed``, so different seeds share no restarts."""
     data = z_vectors(wide).select("supplier_id", "z").cache()
-    best = None
+
+    def fit(restart: int):
+        model = KMeans(k=k, seed=restart, featuresCol="z", predictionCol="cluster").fit(data)
+        return model, model.summary.trainingCost
+
     try:
-        for i in range(n_init):
-            model = KMeans(k=k, seed=seed + i, featuresCol="z", predictionCol="cluster").fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[1]:
-                best = (model, cost)
+        with ThreadPoolExecutor(RESTARTS_AT_ONCE) as pool:
+            return min(pool.map(fit, restart_seeds(seed, n_init)), key=lambda m: m[1])
     finally:
         data.unpersist()
-    return best
+
+
+def restart_seeds(seed: int, n: int) -> list[int]:
+    """``n`` different seeds for the restarts of one fit."""
+    return random.Random(seed).sample(range(2**31), n)
 
 
 def assign(wide: DataFrame, model) -> DataFrame:

@@ -26,6 +26,16 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def publish_dir(spark: SparkSession) -> str:
+    """Where tables and models are published for later sessions.
+
+    ``spark.tenderlake.publish.dir`` names a lasting folder. Without it they go
+    below the checkpoint folder, which Spark makes anew for each session.
+    """
+    lasting = spark.conf.get("spark.tenderlake.publish.dir", None)
+    return lasting.rstrip("/") if lasting else shared_dir(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

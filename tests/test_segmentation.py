@@ -111,3 +111,8 @@ def test_skew_correction(spark):
     got = df.agg(seg._bias_corrected_skew("x")).first()[0]
     assert abs(got - 1.4693) < 1e-3
     assert not math.isnan(got)
+
+
+def test_restart_seeds_of_different_seeds_do_not_overlap():
+    drawn = [s for seed in (1, 2, 3, 42) for s in seg.restart_seeds(seed, 20)]
+    assert len(set(drawn)) == 80
