@@ -93,13 +93,19 @@ def _sides(n: int) -> tuple[int, int]:
 
 
 def longest_walk(spark: SparkSession, n: int, seed: int) -> int:
-    """Enough passes to bring every number beyond n-1 back: under the square root of n are to be tried."""
+    """Enough passes to bring every number that left the table back; under the square root of n are to be tried.
+
+    Some numbers beyond n-1 may lead only to each other. None below n leads
+    there, so the walk is long enough when one more pass brings nobody back.
+    """
     width, height = _sides(n)
-    walk = 4
+    outside, walk = spark.range(n, width * height), 4
     while True:
-        outside = spark.range(n, width * height)
-        if not outside.filter(permuted(F.col("id"), n, seed, walk) >= n).take(1):
-            return walk
+        now, then = outside.agg(
+            *[F.count_if(permuted(F.col("id"), n, seed, w) >= n) for w in (walk, walk + 1)]
+        ).first()
+        if now == then:
+            return walk + 1
         walk *= 2
 
 

@@ -1,0 +1,177 @@
+"""The text operators against plain versions of what they compute."""
+
+from __future__ import annotations
+
+import collections
+import hashlib
+import os
+import random
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from tenderlake.llm import (
+    bpe, chat, components, contamination, fertility, language, lines, merging, pii, sharding, similarity, substrings,
+)
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def _same(df, expected):
+    assert sorted(map(str, map(tuple, df.collect()))) == sorted(map(str, expected))
+
+
+def _vocabulary(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def test_fertility_counts(docs, rows):
+    expected = []
+    for doc_id, text in rows:
+        words = WORD.findall(text)
+        windows = collections.Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        inside = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
+        full = [x for x in text.split("\n") if WORD.search(x)]
+        expected.append((doc_id, len(words), sum(map(len, words)), len(full) - len(set(full)), len(inside)))
+    found = fertility.quality(docs, _vocabulary(fertility.VOCABULARY))
+    _same(found.select("doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words"), expected)
+    assert not found.filter("base_failed and kept").count()
+
+
+def test_shards_are_even_and_reproducible(spark, docs):
+    def places(df):
+        return sorted(map(str, sharding.shards(df, ["doc_id"], 3, seed=5).select("doc_id", "shard", "slot").collect()))
+
+    named = spark.range(1000).withColumnRenamed("id", "doc_id")
+    assert places(named) == places(named.repartition(7))
+    found = sharding.shards(docs.select("doc_id"), ["doc_id"], 3).groupBy("shard").agg(
+        F.count("*").alias("n"), F.max("slot").alias("last"), F.countDistinct("slot").alias("slots")
+    ).collect()
+    assert all(r.n == r.last + 1 == r.slots for r in found) and max(r.n for r in found) - min(r.n for r in found) <= 1
+    assert sharding.shards(docs.select("doc_id").limit(0), ["doc_id"], 3).count() == 0
+
+
+def _repeats(rows):
+    size = substrings.LENGTH
+    raw = [(d, t.encode()) for d, t in rows]
+    seen = collections.Counter(t[i : i + size] for _, t in raw for i in range(len(t) - size + 1))
+    out = []
+    for doc_id, text in raw:
+        covered = bytearray(len(text))
+        for i in range(len(text) - size + 1):
+            if seen[text[i : i + size]] > 1:
+                covered[i : i + size] = b"\1" * size
+        kept = bytes(c for c, gone in zip(text, covered, strict=True) if not gone)
+        out.append((doc_id, len(text), sum(covered), hashlib.sha256(kept).hexdigest()))
+    return out
+
+
+def test_repeated_substrings(docs, rows):
+    some = docs.filter("text is null or length(text) < 10000")
+    found = substrings.repeats(some).select("doc_id", "n_bytes", "n_removed", "kept_sha256")
+    _same(found, _repeats([r for r in rows if len(r[1]) < 10000]))
+
+
+def test_merge_keeps_order_and_shared_prefixes():
+    rng = random.Random(3)
+    for _ in range(50):
+        runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 80))) for _ in range(9)) for _ in range(rng.randint(1, 6))]
+        merged = list(merging.merge([merging.decoded(*merging.front_coded(r), r) for r in runs]))
+        assert [m[0] for m in merged] == sorted(x for r in runs for x in r)
+        assert all(b[1] == merging.common(a[0], b[0]) for a, b in zip(merged, merged[1:], strict=False))
+
+
+def test_contamination_maps_back_to_the_text(spark):
+    words = [f"w{i}" for i in range(12)]
+    text = "Before, " + " -- ".join(words).upper() + " after"
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "short item"), (3, None), (4, "")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, text), (2, "a Short, item!"), (3, None), (4, "clean")], "doc_id int, text string")
+    found = {r.doc_id: r for r in contamination.scan(docs, items).collect()}
+    assert [(found[i].n_hit, found[i].items) for i in (1, 2, 3, 4)] == [(12, ["1"]), (2, ["2"]), (0, []), (0, [])]
+    assert text[found[1].hits[0].start : found[1].hits[0].end] == " -- ".join(words).upper()
+
+
+def test_bpe_equals_the_tokenizers_library(docs, rows):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = _vocabulary(bpe.VOCABULARY)
+    theirs, ours = tokenizers.Tokenizer.from_file(path), bpe.codec(path)
+    odd = ["a  b", " \n x", "it's", "a<|endoftext|>b", "\x1c x", "ab" * 300]
+    for text in [t for _, t in rows] + odd:
+        ids = ours.encode([text])[0]
+        assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == theirs.encode(
+            text, add_special_tokens=False
+        ).ids
+        assert ours.decode(ids) == text
+    assert bpe.token_digests(docs, path).count() == len(rows)
+
+
+def test_chat_folds_events_and_reads_back(spark):
+    # Made-up turns that contain the template's own marks.
+    said = "<|end|>\n<|user|>\n \\ </s>[INST] ok [/INST]"
+    events = [
+        (1, 1, 0, "delta", "user", said[:9]), (1, 1, 1, "delta", "user", said[9:]), (1, 1, 1, "delta", "user", said[9:]),
+        (1, 2, 0, "delta", "assistant", "draft"), (1, 2, 1, "regenerate", "assistant", None),
+        (1, 2, 2, "delta", "assistant", "bad"), (1, 2, 3, "edit", "assistant", said), (None, 1, 0, "delta", None, None),
+    ]
+    log = spark.createDataFrame(events, "conv_id bigint, message bigint, sequence int, kind string, role string, text string")
+    formatted = chat.format_chats(log)
+    whole = "".join(r.formatted for r in formatted.filter("conv_id = 1").orderBy("message").collect())
+    assert chat.parse(whole) == [("user", said), ("assistant", said)]
+    digest = chat.digests(formatted).filter("conv_id = 1").first()
+    assert (digest.n_turns, digest.loss_chars, digest.formatted_chars) == (2, len(said), len(whole))
+    assert digest.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert chat.format_chats(log.limit(0)).count() == 0
+
+
+def test_later_copies_of_line_runs_go(docs):
+    found = {(r.doc_id, r.text) for r in lines.without_copies(docs).collect()}
+    kept = {d: t for d, t in found if d is not None}
+    assert kept[9] == "" and kept[8] and kept[13] == "other" and kept[12].startswith("intro\n")
+    assert kept[0] is None and kept[7] == "one two three\n\none two three"
+
+
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents(docs, rows, n, percent):
+    sets = []
+    for _, text in rows:
+        words = WORD.findall(text.lower())
+        sets.append({tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
+    root = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= percent * len(a | b):
+                root = [root[j] if r == root[i] else r for r in root]
+    least = [min((rows[j][0] for j in range(len(rows)) if root[j] == r and rows[j][0] is not None), default=None) for r in root]
+    _same(similarity.similar(docs, n, percent), [(d, len(s), m) for (d, _), s, m in zip(rows, sets, least, strict=True)])
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(40).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(90, 80)], "a bigint, b bigint"))
+    found = dict(map(tuple, components.components(links).collect()))
+    assert found == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
+
+
+def test_language_of_held_out_texts(spark):
+    german, english = "der die und ist nicht schön auch ein", "the of and is not nice also one"
+    rng = random.Random(1)
+    rows = [(i, " ".join(rng.choices(t.split(), k=20)), name) for i in range(60) for name, t in (("de", german), ("en", english))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    profiles = language.fit(docs.filter("doc_id < 40"))
+    p = language.identify(F.col("text"), profiles)
+    assert docs.filter("doc_id >= 40").withColumn("p", p).filter("p.lang <> lang").count() == 0
+    odd = spark.createDataFrame([(None,), ("",), ("12 ...",)], "text string")
+    assert {r.p.lang for r in odd.withColumn("p", p).collect()} == {language.UNKNOWN}
+
+
+def test_identifiers_plain_and_disguised():
+    # Made-up addresses and numbers.
+    cases = {
+        "write joe@host.com now": "joe@host.com", "mail joe (at) host (dot) org": "joe (at) host (dot) org",
+        "jоe@hоst.com": "jоe@hоst.com", "ring +one seven one seven five five five zero two zero": "+one seven one seven five five five zero two zero",
+        "server 10.0.0.255": "10.0.0.255", "look at that dot": None, "version 1.2.3.999": None,
+    }
+    for text, expected in cases.items():
+        base = pii.plain(text)
+        spans = [text[a:b] for _, a, b in base + pii.disguised(text, base)]
+        assert spans == ([expected] if expected else []), text
