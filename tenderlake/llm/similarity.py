@@ -10,7 +10,8 @@ Large groups of copies take no pairs within the group:
 
 * documents with the same n-grams are one node from the start;
 * a first round links each node to the one most like it among those that share
-  a fragment, which connects most groups;
+  a fragment (the most central of them, where there are many), which connects
+  most groups;
 * a second round tries what is left: all candidates in different components.
 
 Parities of n-gram counts bound how far two nodes differ at least, and so drop
@@ -36,7 +37,7 @@ PARITY, SHORT = 256, 32
 COUNTED = 4
 #: Buckets of up to so many nodes are compared together.
 SMALL = 64
-#: Nodes of a larger bucket that are compared at a time with all others in it.
+#: Nodes of a larger bucket that are compared at a time, and central nodes that all are compared with first.
 ROWS = 256
 FAR = 1 << 40
 FILTER_BITS = 1 << 24
@@ -206,11 +207,21 @@ def _may_be_similar(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray,
     return distance, possible
 
 
+def _central(parity: np.ndarray) -> np.ndarray:
+    """The ``ROWS`` rows that are closest to what most rows have; copies of one text are closest to that text."""
+    counts = np.zeros(SHORT * 8, np.int64)
+    for a in range(0, len(parity), 1 << 16):
+        counts += np.unpackbits(parity[a : a + (1 << 16)].view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
+    most = np.packbits(2 * counts > len(parity)).view(np.uint64)
+    return np.argsort(np.bitwise_count(parity ^ most).sum(axis=1), kind="stable")[:ROWS]
+
+
 def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Candidates (a, b, distance) among the nodes of each fragment that are in different components.
 
     ``buckets`` has fragment, node, size, parity and root. With ``nearest``, each
-    node a proposes only the one that its parities are closest to.
+    node a proposes only the one that its parities are closest to, in a large
+    bucket among the most central nodes.
     """
 
     def near(block: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -240,14 +251,21 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 best[own[closer]], partner[own[closer]] = distance[closer], other[closer]
         for first, last in zip(edges[:-1][large], edges[1:][large], strict=True):
             every = np.arange(first, last)
-            for a in range(first, last, ROWS):
-                own = every[a - first : a - first + ROWS]
-                distance = near(block, own[:, None], every[None, :])
+            if nearest:
+                others = first + _central(block["parity"][first:last])
+                asking = every
+            else:  # of two components, one at least is not the largest
+                others = every
+                roots, member = np.unique(block["root"][first:last], return_inverse=True)
+                asking = every[member != np.bincount(member, minlength=len(roots)).argmax()]
+            for a in range(0, len(asking), ROWS):
+                own = asking[a : a + ROWS]
+                distance = near(block, own[:, None], others[None, :])
                 if nearest:
-                    best[own], partner[own] = distance.min(axis=1), every[distance.argmin(axis=1)]
+                    best[own], partner[own] = distance.min(axis=1), others[distance.argmin(axis=1)]
                 else:
                     i, j = np.nonzero(distance < FAR)
-                    yield own[i], every[j], distance[i, j]
+                    yield own[i], others[j], distance[i, j]
         if nearest:
             yield np.flatnonzero(best < FAR), partner[best < FAR], best[best < FAR]
 

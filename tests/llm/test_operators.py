@@ -131,8 +131,7 @@ def test_later_copies_of_line_runs_go(docs):
     assert kept[0] is None and kept[7] == "one two three\n\none two three"
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents(docs, rows, n, percent):
+def _similar(rows, n, percent):
     sets = []
     for _, text in rows:
         words = WORD.findall(text.lower())
@@ -140,10 +139,32 @@ def test_similar_documents(docs, rows, n, percent):
     root = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= percent * len(a | b):
+            if root[i] != root[j] and a and 100 * len(a & b) >= percent * len(a | b):
                 root = [root[j] if r == root[i] else r for r in root]
-    least = [min((rows[j][0] for j in range(len(rows)) if root[j] == r and rows[j][0] is not None), default=None) for r in root]
-    _same(similarity.similar(docs, n, percent), [(d, len(s), m) for (d, _), s, m in zip(rows, sets, least, strict=True)])
+    least = {}
+    for (doc_id, _), r in zip(rows, root, strict=True):
+        if doc_id is not None:
+            least[r] = min(doc_id, least.get(r, doc_id))
+    return [(d, len(s), least.get(r)) for (d, _), s, r in zip(rows, sets, root, strict=True)]
+
+
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents(docs, rows, n, percent):
+    _same(similarity.similar(docs, n, percent), _similar(rows, n, percent))
+
+
+def test_similar_documents_in_a_large_group(spark):
+    rng = random.Random(5)
+    rows = []
+    for doc_id in range(500):
+        words = [f"w{i}" for i in range(90)]
+        for i in rng.sample(range(90), rng.randint(0, 3)):
+            words[i] = f"x{rng.random()}"
+        rows.append((doc_id, " ".join(words)))
+    found = similarity.similar(spark.createDataFrame(rows, "doc_id int, text string"), 3, 90)
+    expected = _similar(rows, 3, 90)
+    assert 1 < len({r[2] for r in expected}) < 500
+    _same(found, expected)
 
 
 def test_components_of_a_long_chain(spark):
