@@ -423,6 +423,7 @@ def similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     alone. One row per input row; repeated rows are copies of each other. Other
     columns are ignored.
     """
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     found = _kept(_nodes(docs, n), "nodes")
     nodes = _kept(
         found.filter("size > 0").groupBy("node")
