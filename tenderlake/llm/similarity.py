@@ -3,7 +3,8 @@
 The hashes of all n-grams have one global order, which is cut into fragments. If
 two documents differ in at most d n-grams, then of d+1 or more fragments at
 least one is the same in both, so only documents that agree in a whole fragment
-can be similar. Between those candidates, overlaps are counted per fragment in
+can be similar. Some more fragments are cut, and as many with few n-grams
+overlooked, since common passages fill such fragments alike. Between those candidates, overlaps are counted per fragment in
 separate tasks and summed per pair.
 
 Large groups of copies take no pairs within the group:
@@ -85,7 +86,7 @@ class Cuts:
             self.edges.append(max(self.edges[-1] + 1, self.edges[-1] * 10_000 // percent**2))
 
     def classes(self, size: int) -> list[tuple[int, int, int]]:
-        """(class, fragments, empty fragments to overlook) for a set of this size."""
+        """(class, fragments, fragments to overlook) for a set of this size."""
         own = int(np.searchsorted(self.edges, size, "right"))
         out = []
         for c in (own, own + 1):
@@ -93,26 +94,28 @@ class Cuts:
             if 100 * size >= self.percent * low:
                 differ = high * (100 - self.percent) // self.percent
                 if differ:
-                    spare = min(2, differ // 4)
+                    spare = (differ + 3) // 4
                     out.append((c, differ + 1 + spare, spare))
         return out
 
     def fragments(self, grams: np.ndarray) -> np.ndarray:
-        """A hash per fragment and its content.
+        """A hash per fragment and its content, without the fragments to overlook.
 
-        Empty fragments are left out, unless a set has so many that it could
-        agree with another in those alone.
+        Those are the ones with the fewest n-grams, which unlike texts are most
+        likely to share. Similar sets agree in one fragment more than either
+        overlooks. All sets order fragments alike, so of those in which two sets
+        agree, neither overlooks the last.
         """
-        out = []
+        out = [np.zeros(0, np.uint64)]
         for c, count, spare in self.classes(len(grams)):
             place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1))
-            label = np.uint64(c << 40)
-            out.append(arrays.mix(np.add.reduceat(arrays.mix(grams), starts) + arrays.mix(place[starts] + label)))
-            if count - len(starts) > spare:
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[starts])
-                out.append(arrays.mix(arrays.mix(empty + label)))
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            label = arrays.mix(np.arange(count, dtype=np.uint64) + np.uint64(c << 40))
+            label[place[starts]] += np.add.reduceat(arrays.mix(grams), starts)
+            label = arrays.mix(label)
+            weight = np.bincount(place.astype(np.int64), minlength=count)
+            out.append(label[np.lexsort((label, weight))[spare:]])
+        return np.concatenate(out)
 
 
 def _hashed(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
