@@ -13,7 +13,9 @@ Large groups of copies take no pairs within the group:
 * a first round links each node to the one most like it among those that share
   a fragment (the most central of them, where there are many), which connects
   most groups;
-* a second round tries what is left: all candidates in different components.
+* a second round tries the closest candidates that would join what is still apart,
+  a spanning forest per large fragment;
+* a third round tries what is left: all candidates in different components.
 
 Parities of n-gram counts bound how far two nodes differ at least, and so drop
 most false candidates before they are paired; no possible link is lost.
@@ -38,8 +40,10 @@ PARITY, SHORT = 256, 32
 COUNTED = 4
 #: Buckets of up to so many nodes are compared together.
 SMALL = 64
-#: Nodes of a larger bucket that are compared at a time, and central nodes that all are compared with first.
-ROWS = 256
+#: Central nodes of a larger bucket that all its nodes are compared with first.
+CENTRAL = 256
+#: Pairs of a larger bucket that are compared at a time.
+AT_ONCE = 1 << 20
 FAR = 1 << 40
 FILTER_BITS = 1 << 24
 
@@ -211,20 +215,24 @@ def _may_be_similar(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray,
 
 
 def _central(parity: np.ndarray) -> np.ndarray:
-    """The ``ROWS`` rows that are closest to what most rows have; copies of one text are closest to that text."""
+    """The ``CENTRAL`` rows that are closest to what most rows have; copies of one text are closest to that text."""
     counts = np.zeros(SHORT * 8, np.int64)
     for a in range(0, len(parity), 1 << 16):
         counts += np.unpackbits(parity[a : a + (1 << 16)].view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
     most = np.packbits(2 * counts > len(parity)).view(np.uint64)
-    return np.argsort(np.bitwise_count(parity ^ most).sum(axis=1), kind="stable")[:ROWS]
+    return np.argsort(np.bitwise_count(parity ^ most).sum(axis=1), kind="stable")[:CENTRAL]
 
 
-def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _pairs(buckets: DataFrame, percent: int, take: str) -> DataFrame:
     """Candidates (a, b, distance) among the nodes of each fragment that are in different components.
 
-    ``buckets`` has fragment, node, size, parity and root. With ``nearest``, each
-    node a proposes only the one that its parities are closest to, in a large
-    bucket among the most central nodes.
+    ``buckets`` has fragment, node, size, parity and root. ``take`` says which:
+
+    * ``nearest``: for each node the one that its parities are closest to, in a
+      large bucket among the most central nodes;
+    * ``forest``: the same in small buckets; in a large one, pairs that connect
+      all that candidates can connect, the closest first, and no more than that;
+    * ``all``: every one.
     """
 
     def near(block: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -234,8 +242,33 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
         )
         return np.where(possible & (block["root"][i] != block["root"][j]), distance, FAR)
 
+    def compared(block: dict[str, np.ndarray], asking: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Distances of some of the asking rows to all others, and which rows of ``asking`` those are."""
+        step = max(1, AT_ONCE // max(1, len(others)))
+        for a in range(0, len(asking), step):
+            own = slice(a, a + step)
+            yield own, near(block, asking[own, None], others[None, :])
+
+    def forest(block: dict[str, np.ndarray], every: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Candidates (i, j, distance) that connect the components of a bucket, without cycles."""
+        label = np.unique(block["root"][every], return_inverse=True)[1]
+        joined = True
+        while joined:
+            joined = False
+            asking = np.flatnonzero(label != np.bincount(label).argmax())
+            best, partner = np.full(len(asking), FAR), np.zeros(len(asking), np.int64)
+            for own, distance in compared(block, every[asking], every):
+                distance[label[asking[own], None] == label[None, :]] = FAR
+                best[own], partner[own] = distance.min(axis=1), distance.argmin(axis=1)
+            for k in np.argsort(best, kind="stable")[: np.count_nonzero(best < FAR)].tolist():
+                i, j = asking[k], partner[k]
+                if label[i] != label[j]:
+                    label[label == label[i]] = label[j]
+                    joined = True
+                    yield every[i], every[j], best[k]
+
     def proposed(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows that are to be paired. Small buckets are compared together, step by step, large ones row by row."""
+        """Rows that are to be paired. Small buckets are compared together, step by step, large ones one by one."""
         edges = np.flatnonzero(np.diff(block["fragment"], prepend=block["fragment"][0] - 1, append=block["fragment"][-1] + 1))
         end = np.repeat(edges[1:], np.diff(edges))
         large = np.diff(edges) > SMALL
@@ -246,7 +279,7 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
             if not len(rows):
                 break
             distance = near(block, rows, rows + step)
-            if not nearest:
+            if take == "all":
                 yield rows[distance < FAR], rows[distance < FAR] + step, distance[distance < FAR]
                 continue
             for own, other in ((rows, rows + step), (rows + step, rows)):
@@ -254,23 +287,21 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 best[own[closer]], partner[own[closer]] = distance[closer], other[closer]
         for first, last in zip(edges[:-1][large], edges[1:][large], strict=True):
             every = np.arange(first, last)
-            if nearest:
-                others = first + _central(block["parity"][first:last])
-                asking = every
+            if take == "nearest":
+                central = first + _central(block["parity"][first:last])
+                for own, distance in compared(block, every, central):
+                    best[every[own]], partner[every[own]] = distance.min(axis=1), central[distance.argmin(axis=1)]
+            elif take == "forest":
+                found = list(forest(block, every))
+                if found:
+                    yield tuple(np.array(found).T)
             else:  # of two components, one at least is not the largest
-                others = every
                 roots, member = np.unique(block["root"][first:last], return_inverse=True)
                 asking = every[member != np.bincount(member, minlength=len(roots)).argmax()]
-            for a in range(0, len(asking), ROWS):
-                own = asking[a : a + ROWS]
-                distance = near(block, own[:, None], others[None, :])
-                if nearest:
-                    best[own], partner[own] = distance.min(axis=1), others[distance.argmin(axis=1)]
-                else:
+                for own, distance in compared(block, asking, every):
                     i, j = np.nonzero(distance < FAR)
-                    yield own[i], others[j], distance[i, j]
-        if nearest:
-            yield np.flatnonzero(best < FAR), partner[best < FAR], best[best < FAR]
+                    yield asking[own][i], every[j], distance[i, j]
+        yield np.flatnonzero(best < FAR), partner[best < FAR], best[best < FAR]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -284,7 +315,7 @@ def _pairs(buckets: DataFrame, percent: int, nearest: bool) -> DataFrame:
         .repartition(_tasks(buckets), "fragment").sortWithinPartitions("fragment")
         .mapInArrow(run, "a bigint, b bigint, distance bigint")
     )
-    if nearest:
+    if take == "nearest":
         found = found.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("m")).select("a", "m.b")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -436,14 +467,15 @@ def similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     folded = F.arrow_udf(_folded, "binary")
     short = nodes.select("node", "size", folded("parity").alias("parity"))
     buckets = _kept(shared(_fragments(docs, n, percent)).join(short, "node"), "buckets")
-    first = _kept(_pairs(buckets.withColumn("root", F.col("node")), percent, nearest=True), "pairs")
-    links = _kept(_links(docs, nodes, first, n, percent), "links")
-    roots = components(links)
-    placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = _pairs(placed, percent, nearest=False).join(first, ["a", "b"], "left_anti")
-    more = _kept(_links(docs, nodes, rest, n, percent), "links")
-    if more.take(1):
-        roots = components(links.union(more))
+    roots, tried = nodes.select("node", F.col("node").alias("root")), None
+    for take in ("nearest", "forest", "all"):
+        placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        pairs = _pairs(placed, percent, take)
+        pairs = _kept(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        links = _kept(_links(docs, nodes, pairs, n, percent), "links")
+        if links.take(1):
+            roots = components(roots.toDF("a", "b").union(links))
     label = F.when(F.col("size") > 0, F.coalesce("root", "node"))
     labelled = found.select("doc_id", "size", "node").join(roots, "node", "left").select("doc_id", "size", label.alias("label"))
     least = labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))

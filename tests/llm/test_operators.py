@@ -167,6 +167,14 @@ def test_similar_documents_in_a_large_group(spark):
     _same(found, expected)
 
 
+def test_similar_documents_that_drift_apart(spark):
+    rows = [(i, " ".join(f"{'x' if k < i else 'w'}{k}" for k in range(300))) for i in range(0, 200, 2)]
+    found = similarity.similar(spark.createDataFrame(rows, "doc_id int, text string"), 3, 90)
+    assert {r.component_id for r in found.collect()} == {0}
+    apart = [(i, text) for i, text in rows if not 80 <= i < 120]
+    _same(similarity.similar(spark.createDataFrame(apart, "doc_id int, text string"), 3, 90), _similar(apart, 3, 90))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(90, 80)], "a bigint, b bigint"))
     found = dict(map(tuple, components.components(links).collect()))
