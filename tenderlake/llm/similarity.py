@@ -476,14 +476,31 @@ def similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         links = _kept(_links(docs, nodes, pairs, n, percent), "links")
         if links.take(1):
             roots = components(roots.toDF("a", "b").union(links))
-    label = F.when(F.col("size") > 0, F.coalesce("root", "node"))
-    labelled = found.select("doc_id", "size", "node").join(roots, "node", "left").select("doc_id", "size", label.alias("label"))
-    least = labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(least, "label", "left").select(
+    placed = _kept(
+        nodes.select("node", "doc_id").join(roots, "node", "left")
+        .select("node", "doc_id", F.coalesce("root", "node").alias("root")),
+        "placed",
+    )
+    least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = _kept(_attached(placed.select("node", "root"), least, "root").select("node", "component_id"), "named")
+    sized = found.select("doc_id", "size", "node")
+    alone = sized.filter("size = 0").withColumn("component_id", F.col("doc_id"))
+    return _attached(sized.filter("size > 0"), named, "node").unionByName(alone).select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def _attached(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row for each of their keys.
+
+    Keys that a thousandth of all rows have, at most a thousand, are broadcast,
+    so that no task gets all rows of a large group.
+    """
+    often = rows.groupBy(key).count().filter(F.col("count") >= rows.count() / 1000)
+    hot = F.broadcast(_kept(often.select(key).join(values, key), "hot"))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(values, key))
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents that share 90 % of their three-word shingles."""
     return similar(spark.read.parquet(f"{sf_dir}/documents.parquet"), n=3, percent=90)
