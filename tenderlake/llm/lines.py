@@ -5,9 +5,10 @@ name for its next 1, 2, 4, ... lines: the name of 2k lines is made of the names
 of k lines here and k lines further on. Positions with equal names stand
 together in the suffix array, as an interval whose common prefix is at least
 that long; its first position in corpus order is the original, all others start
-copies. Doubling ends where every run holds enough words to be judged: longer
-repeated runs are unions of such runs, so removing these removes the maximal
-runs, and short lines that repeat by chance stay.
+copies. Doubling ends where every run holds enough words to be judged. A longer
+repeated run is the union of the shortest such run from its first line and the
+shortest ones that end at the lines after that, so removing these removes the
+maximal runs, and short lines that repeat by chance stay.
 
 All steps are DataFrame operations. Names are hashes, so doubling needs no
 shuffle; one aggregation finds the original of each name, with partial minima
@@ -33,7 +34,7 @@ def _words(line: Column) -> Column:
 
 
 def runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, content, name, line, lines): the shortest run from each line that has ``min_words`` words.
+    """(doc_id, content, name, line, lines): the shortest runs from and up to each line that have ``min_words`` words.
 
     ``line`` and the elements of ``lines`` are places in the text; blank lines
     are not part of runs.
@@ -47,20 +48,29 @@ def runs(docs: DataFrame, min_words: int) -> DataFrame:
     for k in range(levels - 1):
         rows = rows.withColumn(f"n{k + 1}", _doubled(F.col(f"n{k}"), 2**k))
 
-    def length(w: Column, at: Column) -> Column:
-        """Lines from ``at`` until there are enough words; NULL if the text ends before."""
+    def sizes(words: str) -> Column:
+        """Per line, how many from it on have enough words; NULL if the text ends before."""
         start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
-        return F.aggregate(
-            F.slice("w", at + 1, min_words), start,
-            lambda s, x: F.when(s["words"] >= min_words, s).otherwise(
-                F.struct((s["lines"] + 1).alias("lines"), (s["words"] + x).alias("words"))
-            ),
-            lambda s: F.when(s["words"] >= min_words, s["lines"]),
-        )
-
-    sized = rows.withColumn(
-        "size", F.transform("w", lambda w, at: F.when(w >= min_words, 1).otherwise(length(w, at)))
+
+        def length(at: Column) -> Column:
+            return F.aggregate(
+                F.slice(words, at + 1, min_words), start,
+                lambda s, x: F.when(s["words"] >= min_words, s).otherwise(
+                    F.struct((s["lines"] + 1).alias("lines"), (s["words"] + x).alias("words"))
+                ),
+                lambda s: F.when(s["words"] >= min_words, s["lines"]),
+            )
+
+        return F.transform(words, lambda w, at: F.when(w >= min_words, 1).otherwise(length(at)))
+
+    sized = rows.withColumn("backwards", F.reverse("w")).select(
+        "*", sizes("w").alias("ahead"), F.reverse(sizes("backwards")).alias("behind")
     )
+    ahead = F.transform("ahead", lambda size, at: F.struct(at.alias("at"), size.alias("size")))
+    behind = F.transform("behind", lambda size, at: F.struct((at - size + 1).alias("at"), size.alias("size")))
+    # A run can be the shortest in both directions.
+    behind = F.filter(behind, lambda x: F.get("ahead", x["at"]) != x["size"])
+    spans = sized.withColumn("spans", F.concat(F.filter(ahead, lambda x: x["size"].isNotNull()), behind))
 
     def name(size: Column, at: Column) -> Column:
         """Two overlapping names of the largest power of two cover a run of any size."""
@@ -71,15 +81,13 @@ def runs(docs: DataFrame, min_words: int) -> DataFrame:
         return found
 
     named = F.transform(
-        "size",
-        lambda size, at: F.when(
-            size.isNotNull(),
-            F.struct(name(size, at).alias("name"), F.get("i", at).alias("line"), F.slice("i", at + 1, size).alias("lines")),
+        "spans",
+        lambda x: F.struct(
+            name(x["size"], x["at"]).alias("name"), F.get("i", x["at"]).alias("line"),
+            F.slice("i", x["at"] + 1, x["size"]).alias("lines"),
         ),
     )
-    return sized.select("doc_id", "content", F.explode(F.filter(named, lambda x: x.isNotNull())).alias("r")).select(
-        "doc_id", "content", "r.*"
-    )
+    return spans.select("doc_id", "content", F.explode(named).alias("r")).select("doc_id", "content", "r.*")
 
 
 def _doubled(names: Column, step: int) -> Column:

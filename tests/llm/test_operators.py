@@ -131,6 +131,29 @@ def test_later_copies_of_line_runs_go(docs):
     assert kept[0] is None and kept[7] == "one two three\n\none two three"
 
 
+def test_copied_runs_go_to_their_last_line(spark):
+    def line(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    rng = random.Random(2)
+    pool = [line(f"l{k}x", rng.choice([1, 5, 20, 30, 49, 50, 60])) for k in range(12)]
+    texts = ["\n".join([line("a", 60), line("b", 5)])] * 2
+    texts += ["\n".join(rng.choices(pool, k=rng.randint(1, 8))) for _ in range(60)]
+    found = lines.without_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    seen, expected = set(), []
+    for doc_id, text in enumerate(texts):
+        split, gone = text.split("\n"), set()
+        for a in range(len(split)):
+            for b in range(a + 1, len(split) + 1):
+                run = tuple(split[a:b])
+                if len(" ".join(run).split()) >= 50:
+                    gone |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
+        expected.append((doc_id, "\n".join(x for i, x in enumerate(split) if i not in gone), len(gone)))
+    assert expected[1] == (1, "", 2)
+    _same(found.select("doc_id", "text", "n_removed"), expected)
+
+
 def _similar(rows, n, percent):
     sets = []
     for _, text in rows:
