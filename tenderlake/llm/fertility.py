@@ -13,7 +13,9 @@ shouting, decorated or repeated text one of the three leaves its usual band:
 Bands are learned from the corpus: the median of each measure per language
 (per script where the language is not given) and length, as both differ more
 between those than between texts. A text that stays clearly below the median is
-rejected.
+rejected. Where a length has few texts, the nearest lengths of the language
+count too; a language with hardly any texts is held to the medians of its
+script, and a rare script to those of all texts.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays
@@ -47,8 +49,10 @@ class Limits:
     least_chars_per_token: float = 0.93
     least_entropy: float = 0.93
     most_fallback: float = 0.2
-    #: Bands that fewer texts than these have shaped reject nothing.
+    #: Neighbouring lengths are added to a band until so many texts shape it, or the language has no more.
     least_texts: int = 30
+    #: Languages and scripts with fewer texts than these have no bands of their own.
+    least_of_language: int = 5
 
 
 _SYMBOLS = np.zeros(256, bool)
@@ -166,6 +170,39 @@ def measures(text: Column, vocabulary: str) -> Column:
     return F.arrow_udf(measure, MEASURES).asNondeterministic()(text)
 
 
+#: Whose medians a text is held to: the first of these with enough texts.
+_GROUPS = ("_language", "script", "_all")
+
+
+def _medians(measured: DataFrame, limits: Limits) -> DataFrame:
+    """(group, name, _length, chars, entropy) for each language, each script and all texts, from texts near that length.
+
+    Entropy is carried over to other lengths with care: a longer text has at
+    least the same entropy, a shorter one at least the same share of the most
+    it could have.
+    """
+    texts = measured.filter("not base_failed").select(
+        F.explode(F.array(*[F.struct(F.lit(g).alias("group"), F.col(g).alias("name")) for g in _GROUPS])).alias("g"),
+        F.col("_length").alias("_from"), "chars_per_token", "token_entropy",
+    ).select("g.*", "_from", "chars_per_token", "token_entropy")
+    counts = texts.groupBy("group", "name", "_from").count()
+    pairs = counts.join(counts.select("group", "name", F.col("_from").alias("_length")), ["group", "name"])
+    band = Window.partitionBy("group", "name", "_length")
+    nearer = band.orderBy(F.abs(F.col("_from") - F.col("_length"))).rangeBetween(Window.unboundedPreceding, -1)
+    wanted = (
+        pairs.withColumn("nearer", F.coalesce(F.sum("count").over(nearer), F.lit(0)))
+        .withColumn("texts", F.sum("count").over(band))
+        .filter((F.col("nearer") < limits.least_texts) & ((F.col("texts") >= limits.least_of_language) | (F.col("group") == "_all")))
+        .select("group", "name", "_from", "_length")
+    )
+    shorter = F.least(F.lit(1.0), (F.col("_from") + 0.5) / (F.col("_length") + 0.5))
+    # A few rows per language and length.
+    return texts.join(F.broadcast(wanted), ["group", "name", "_from"]).groupBy("group", "name", "_length").agg(
+        F.percentile_approx("chars_per_token", 0.5, 1000).alias("chars"),
+        F.percentile_approx(F.col("token_entropy") * shorter, 0.5, 1000).alias("entropy"),
+    )
+
+
 def quality(
     docs: DataFrame,
     vocabulary: str,
@@ -182,7 +219,7 @@ def quality(
     length. NULL and empty texts have no words, so they fail. One row per input
     row; other columns are ignored.
 
-    The measures are written to the shared folder once, without the texts.
+    The measures are written to the shared folder once, without the texts, and so are the medians.
     """
     limits = limits or Limits()
     spark = docs.sparkSession
@@ -195,26 +232,26 @@ def quality(
     ).select(
         "doc_id", "m.*",
         F.coalesce("given", m["script"]).alias("_language"),
+        F.lit("").alias("_all"),
         F.floor(F.log2(m["n_tokens"] + F.lit(1))).cast("int").alias("_length"),
         ((m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])).alias("base_failed"),
     ).write.parquet(path)
     measured = spark.read.parquet(path)
-    bands = (
-        measured.filter("not base_failed")
-        .groupBy("_language", "_length")
-        .agg(
-            F.percentile_approx("chars_per_token", 0.5, 1000).alias("_chars"),
-            F.percentile_approx("token_entropy", 0.5, 1000).alias("_entropy"),
-            F.count("*").alias("_texts"),
+    path = scratch_path(spark, "medians")
+    _medians(measured, limits).write.parquet(path)
+    medians, placed = spark.read.parquet(path), measured
+    for group in _GROUPS:
+        own = medians.filter(F.col("group") == group).select(
+            F.col("name").alias(group), "_length", F.struct("chars", "entropy").alias(f"{group}_median")
         )
-        .filter(F.col("_texts") >= limits.least_texts)
-    )
+        placed = placed.join(F.broadcast(own), [group, "_length"], "left")
+    median = F.coalesce(*[f"{group}_median" for group in _GROUPS])
     outside = (
-        (F.col("chars_per_token") < limits.least_chars_per_token * F.col("_chars"))
-        | (F.col("token_entropy") < limits.least_entropy * F.col("_entropy"))
+        (F.col("chars_per_token") < limits.least_chars_per_token * median["chars"])
+        | (F.col("token_entropy") < limits.least_entropy * median["entropy"])
         | (F.col("fallback_share") > limits.most_fallback)
     )
-    return measured.join(bands, ["_language", "_length"], "left").select(
+    return placed.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).alias("kept"),
         "n_tokens", "chars_per_token", "fallback_share", "token_entropy", "script",

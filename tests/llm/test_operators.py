@@ -39,6 +39,22 @@ def test_fertility_counts(docs, rows):
     assert not found.filter("base_failed and kept").count()
 
 
+def test_fertility_limits_hold_for_few_texts(spark):
+    rng = random.Random(4)
+    words = "river stone garden window market summer winter letter paper music teacher doctor village mountain bridge".split()
+
+    def text():
+        return " ".join(rng.sample(words * 6, 6 * len(words)))
+
+    # Made-up texts: prose of common words, and noise that breaks into many tokens.
+    noise = " ".join("".join(rng.choices("qxzjvkw", k=7)) for _ in range(100))
+    rows = [(i, text(), "en") for i in range(12)] + [(21, text(), "la")]
+    rows += [(30, noise, "en"), (31, noise, "la")]
+    found = fertility.quality(spark.createDataFrame(rows, "doc_id int, text string, lang string"), _vocabulary(fertility.VOCABULARY))
+    kept = {r.doc_id: r.kept for r in found.collect()}
+    assert {i for i in kept if kept[i]} == {*range(12), 21}
+
+
 def test_shards_are_even_and_reproducible(spark, docs):
     def places(df):
         return sorted(map(str, sharding.shards(df, ["doc_id"], 3, seed=5).select("doc_id", "shard", "slot").collect()))
