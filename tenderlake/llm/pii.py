@@ -117,6 +117,25 @@ _SPOKEN = re.compile(
     rf"(?<![\w.+-])[\w.+-]{{1,64}}( {_AT} |@)[\w-]{{1,63}}(?:(?: {_DOT} |\.)[\w-]{{1,63}})* {_DOT} [a-z]{{2,10}}\b",
     re.IGNORECASE,
 )
+#: Words that stand before "at" and the name of a site, not of a mailbox.
+_BEFORE_SITES = "|".join(
+    "look looks looked looking see seen visit visited find found read reading more us me it them him her you this that these those "
+    "here there online live available hosted published posted listed shown described documented explained located sold buy "
+    "bought order ordered shop start started register registered sign up out in on off is are was were be been and or not "
+    "work works worked working stay arrive arrived meet download downloaded details information page pages site website "
+    "article articles store everything anything something one all only now today again directly free".split()
+)
+#: A spoken "at" before a host with a plain last dot. "home.Then" is the end of a sentence, no host.
+_SPOKEN_AT = re.compile(
+    rf"(?<![\w.+-])(?!(?:{_BEFORE_SITES}) at )(?:[\w.+-]{{0,63}}\w {_AT} |[\w.+-]{{1,64}}@)[\w-]{{1,63}}(?:(?: {_DOT} |\.)[\w-]{{1,63}})*"
+    r"\.(?!(?-i:[A-Z][a-z]))[a-z]{2,10}\b",
+    re.IGNORECASE,
+)
+_AT_HOST = re.compile(rf" {_AT} [\w.-]+\.[a-z]")
+_NUMBER = rf"(?:[0-9]+|(?:{_WORD})(?:[ -](?:{_WORD})){{0,2}})"
+#: Four numbers or more with dots between them, as in IP addresses.
+_SPOKEN_NUMBERS = re.compile(rf"(?<![\w.]){_NUMBER}(?:(?: {_DOT} |\.){_NUMBER}){{3,}}\b", re.IGNORECASE)
+_SPOKEN_NUMBERS_PART = re.compile(rf" {_DOT} |({_WORD})|[ -]", re.IGNORECASE)
 _SPOKEN_SIGN = re.compile(rf" ({_AT}) | {_DOT} ", re.IGNORECASE)
 _UNUSUAL = re.compile(f"[{''.join(LOOK_ALIKES)}{INVISIBLE}！-～①-⑨\U0001d400-\U0001d7ff]")
 _BEYOND_LATIN = re.compile("[^\x00-\xac\xae-\u024f]")
@@ -133,6 +152,8 @@ def _may_be_disguised(text: str) -> bool:
     lower = text.lower()
     if any(f" {dot} " in lower for dot in ("dot", "punkt", "punto", "point")):
         return True
+    if (" at " in lower or " arroba " in lower) and _AT_HOST.search(lower):
+        return True
     words = lower.replace("-", " ").replace("+", " ").split()
     if DIGIT_WORDS.keys().isdisjoint(words):
         return False
@@ -182,10 +203,16 @@ def _undisguised(text: str) -> _Tape:
     tape = _Tape(text)
     tape.rewrite([(*m.span(), _letter(m[0])) for m in _UNUSUAL.finditer(tape.text)])
     tape.rewrite([(*m.span(), "@" if m[1] or m[2] else ".") for m in _BRACKETED.finditer(tape.text)])
+    for spoken in (_SPOKEN, _SPOKEN_AT):
+        tape.rewrite([
+            (*s.span(), "@" if s[1] else ".")
+            for m in spoken.finditer(tape.text)
+            for s in _SPOKEN_SIGN.finditer(tape.text, *m.span())
+        ])
     tape.rewrite([
-        (*s.span(), "@" if s[1] else ".")
-        for m in _SPOKEN.finditer(tape.text)
-        for s in _SPOKEN_SIGN.finditer(tape.text, *m.span())
+        (*p.span(), DIGIT_WORDS[p[1].lower()] if p[1] else "." if len(p[0]) > 1 else "")
+        for m in _SPOKEN_NUMBERS.finditer(tape.text)
+        for p in _SPOKEN_NUMBERS_PART.finditer(tape.text, *m.span())
     ])
     tape.rewrite([
         (*p.span(), DIGIT_WORDS[p[1].lower()] if p[1] else "")

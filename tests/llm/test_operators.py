@@ -238,6 +238,10 @@ def test_identifiers_plain_and_disguised():
         "write joe@host.com now": "joe@host.com", "mail joe (at) host (dot) org": "joe (at) host (dot) org",
         "jоe@hоst.com": "jоe@hоst.com", "ring +one seven one seven five five five zero two zero": "+one seven one seven five five five zero two zero",
         "server 10.0.0.255": "10.0.0.255", "look at that dot": None, "version 1.2.3.999": None,
+        "host 192 dot 168 dot 0 dot 1 is up": "192 dot 168 dot 0 dot 1", "ip one nine two dot 168.0 dot one": "one nine two dot 168.0 dot one",
+        "ask john at example.com, please": "john at example.com", "ask ann at mail dot example.com": "ann at mail dot example.com",
+        "look at example.com": None, "look at joe at example.com": "joe at example.com", "Ann stayed at home.Then she left": None,
+        "3 dot 5 dot 1": None, "1 dot 2 dot 3 dot 999": None,
     }
     for text, expected in cases.items():
         base = pii.plain(text)
