@@ -28,9 +28,8 @@ MIN_WORDS = 50
 
 
 def _words(line: Column) -> Column:
-    """Words of a line, taking each space for a gap; 0 for a blank line."""
-    gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.when(F.trim(F.translate(line, "\t\r", "  ")) == "", 0).otherwise(gaps + 1)
+    """Runs of characters that are no white space; 0 for a blank line."""
+    return F.regexp_count(line, F.lit(r"\S+"))
 
 
 def runs(docs: DataFrame, min_words: int) -> DataFrame:

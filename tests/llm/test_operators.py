@@ -170,6 +170,13 @@ def test_copied_runs_go_to_their_last_line(spark):
     _same(found.select("doc_id", "text", "n_removed"), expected)
 
 
+def test_words_of_a_line_are_parted_by_any_white_space(spark):
+    tabs, indented = "\t".join(f"w{i}" for i in range(60)), " " * 50 + "return x"
+    docs = spark.createDataFrame([(i, t) for t in (tabs, indented) for i in (len(t), len(t) + 1)], "doc_id int, text string")
+    found = {r.doc_id: r.n_removed for r in lines.without_copies(docs).collect()}
+    assert found == {len(tabs): 0, len(tabs) + 1: 1, len(indented): 0, len(indented) + 1: 0}
+
+
 def _similar(rows, n, percent):
     sets = []
     for _, text in rows:
