@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,14 @@ def test_contamination_maps_back_to_the_text(spark):
     assert text[found[1].hits[0].start : found[1].hits[0].end] == " -- ".join(words).upper()
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    ten = "one two, three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Yes."), (2, ten)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "yes yes, they said", "en", "s", 18), (2, f"count: {ten}!", "en", "s", 60)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, n_chars int")
+    assert [r.doc_id for r in corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_bpe_equals_the_tokenizers_library(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     path = _vocabulary(bpe.VOCABULARY)
