@@ -93,19 +93,21 @@ class Profiles:
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 2000) -> Profiles:
     """Profiles from about ``per_language`` texts of each language, fewer where there are fewer.
 
-    Rows without language or text are left out. The sample is chosen by the
-    hash of the text, so it does not depend on how the table is stored. The
+    Rows without language or text are left out, and copies of a text count
+    once. The sample is chosen by the hash of the text, so it does not depend on
+    how the table is stored. The
     driver gets at most one vector per language and batch with sampled texts.
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
+    known = known.withColumn("content", F.xxhash64("text"))
     spark = docs.sparkSession
-    sizes = docs.filter(F.col(lang).isNotNull()).groupBy(F.col(lang).cast("string").alias("lang")).count().collect()
+    sizes = known.groupBy("lang").agg(F.count_distinct("content").alias("count")).collect()
     shares = [(r["lang"], min(1.0, per_language / r["count"])) for r in sizes]
     if not shares:
         return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
     # One row per language.
     share = F.broadcast(spark.createDataFrame(shares, "lang string, share double"))
-    place = F.pmod(F.xxhash64(F.substring("text", 1, 200), F.length("text")), F.lit(1_000_003)) / 1_000_003
+    place = F.col("content") / 2.0**64 + 0.5
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +119,8 @@ def fit(docs: DataFrame, lang: str = "lang", text: str = "text", per_language: i
             )
 
     parts = (
-        known.join(share, "lang").filter(place < F.col("share")).select("lang", "text")
+        known.join(share, "lang").filter(place < F.col("share"))
+        .dropDuplicates(["lang", "content"]).select("lang", "text")
         .mapInArrow(bundle, "lang string, total array<float>")
         .collect()
     )

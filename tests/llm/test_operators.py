@@ -248,6 +248,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.p.lang for r in odd.withColumn("p", p).collect()} == {language.UNKNOWN}
 
 
+def test_copies_of_a_text_shape_a_language_once(spark):
+    rows = [("the owl and the fox", "en"), ("a garden near the river", "en"), ("der Hund und die Katze", "de")]
+    once, often = (language.fit(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 50))
+    assert once.names == often.names and abs(once.vectors - often.vectors).max() < 1e-5
+
+
 def test_identifiers_plain_and_disguised():
     # Made-up addresses and numbers.
     cases = {
