@@ -248,6 +248,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.p.lang for r in odd.withColumn("p", p).collect()} == {language.UNKNOWN}
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "ein Text", None, "s", 8), (2, None, None, "s", 0), (3, "12 ...", None, "s", 6), (4, "日本", None, "s", 2)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, n_chars int")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_copies_of_a_text_shape_a_language_once(spark):
     rows = [("the owl and the fox", "en"), ("a garden near the river", "en"), ("der Hund und die Katze", "de")]
     once, often = (language.fit(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 50))
