@@ -29,7 +29,10 @@ from tenderlake.session import scratch_path
 SAMPLE_NUMBERS = 1_280_000
 #: Queries whose true neighbours calibrate the search.
 CALIBRATION = 200
-BLOCK_NUMBERS = 1 << 17
+#: Vectors of a leaf are compared in blocks of so many numbers, with up to so many queries.
+BLOCK_NUMBERS, QUERIES = 1 << 17, 1000
+#: Neighbours that a task holds before it passes them on.
+HELD = 1_000_000
 BRANCHES, LEAF_ROWS, ROUNDS = 8, 250, 8
 #: Scores closer than this are ties: sums of equal products differ by less.
 TIE = 12
@@ -143,13 +146,23 @@ def _compare(
         yield np.full(len(places), query_ids[i]), places, (vectors[places] * queries[i]).sum(axis=1).clip(-1, 1)
 
 
+def _leading(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The best ``k`` of each query among all that was found."""
+    queries, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((ids, -np.round(scores, TIE), queries))
+    new = np.r_[True, np.diff(queries[order]) != 0] if len(order) else np.zeros(0, bool)
+    rank = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    order = order[rank < k]
+    return queries[order], ids[order], scores[order]
+
+
 def _top(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.round("score", TIE).desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
-def _blocks(rows: DataFrame, ids: str, dim: int) -> DataFrame:
-    """Rows (leaf, ``ids``, vector) gathered into blocks (leaf, ids, vectors) of one leaf each."""
+def _blocks(rows: DataFrame, dim: int) -> DataFrame:
+    """Rows (leaf, vec_id, vector) gathered into blocks (leaf, ids, vectors) of one leaf each."""
     schema = pa.schema([("leaf", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())])
     size = max(BLOCK_NUMBERS // dim, 1)
 
@@ -178,7 +191,7 @@ def _blocks(rows: DataFrame, ids: str, dim: int) -> DataFrame:
 
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.select("leaf", ids, "vector").repartitionByRange(parts, "leaf", ids).sortWithinPartitions("leaf")
+        rows.select("leaf", "vec_id", "vector").repartitionByRange(parts, "leaf", "vec_id").sortWithinPartitions("leaf")
         .mapInArrow(run, "leaf int, ids binary, vectors binary")
     )
 
@@ -271,29 +284,45 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
         sizes[leaf] = n
     visits, reached = _calibrate(tree, placed, dim, k, recall)
 
-    def route(batch: pa.RecordBatch) -> Iterator[dict]:
-        """Each query once per leaf that it visits: as many as calibrated, and more until k others are in reach."""
-        for query, number, row in zip(_matrix(batch.column(1), dim), batch.column(0), range(batch.num_rows), strict=True):
-            leaves, reach = [], 0
-            for leaf in shared.value.nearest_leaves(query):
-                leaves.append(leaf)
-                reach += sizes[leaf]
-                if len(leaves) >= visits and reach > k:
-                    break
-            yield {"leaf": leaves, "query_id": [number.as_py()] * len(leaves), "vector": batch.column(1).take(pa.array([row] * len(leaves)))}
-
-    routed = _mapped(asked, f"leaf int, query_id bigint, vector {kind}", route)
-    questions = _blocks(routed, "query_id", dim).select("leaf", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-
-    def search(batch: pa.RecordBatch) -> Iterator[dict]:
-        for query_ids, queries, ids, vectors in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-            queries, vectors = (_unit(np.frombuffer(x, number).reshape(-1, dim)) for x in (queries, vectors))
-            found = [(n, ids[places], scores) for n, places, scores in _compare(queries, query_ids, vectors, ids, k)]
-            yield dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True))
-
-    pairs = questions.join(_blocks(placed, "vec_id", dim), "leaf").select("query_ids", "queries", "ids", "vectors")
-    return _top(_mapped(pairs, "query_id bigint, vec_id bigint, score double", search), k).select(
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries by the leaves that they visit: as many as calibrated, and more until k others are in reach."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, QUERIES):
+                part = batch.slice(start, QUERIES)
+                numbers, queries, visitors = part.column(0).to_numpy(), _numbers(part.column(1), dim), {}
+                for i, query in enumerate(_unit(queries)):
+                    reach = 0
+                    for n, leaf in enumerate(shared.value.nearest_leaves(query), 1):
+                        visitors.setdefault(leaf, []).append(i)
+                        reach += sizes[leaf]
+                        if n >= visits and reach > k:
+                            break
+                for leaf, rows in visitors.items():
+                    yield pa.record_batch(
+                        [pa.array([leaf], pa.int32()), [numbers[rows].tobytes()], [queries[rows].tobytes()]], ["leaf", "query_ids", "queries"]
+                    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of each query in this task's leaves; what is held is passed on when it grows large."""
+        held, n = [], 0
+        for query_ids, queries, ids, vectors in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            query_ids, ids = (np.frombuffer(x.as_buffer(), np.int64) for x in (query_ids, ids))
+            queries, vectors = (_unit(np.frombuffer(x.as_buffer(), number).reshape(-1, dim)) for x in (queries, vectors))
+            for asking, places, scores in _compare(queries, query_ids, vectors, ids, k):
+                held.append((asking, ids[places], scores))
+                n += len(places)
+            if n > HELD:
+                held = [_leading(held, k)]
+                n = len(held[0][0])
+                if n > HELD // 2:
+                    yield pa.record_batch(list(held[0]), ["query_id", "vec_id", "score"])
+                    held, n = [], 0
+        if held:
+            yield pa.record_batch(list(_leading(held, k)), ["query_id", "vec_id", "score"])
+
+    questions = asked.mapInArrow(route, "leaf int, query_ids binary, queries binary")
+    pairs = questions.join(_blocks(placed, dim), "leaf").select("query_ids", "queries", "ids", "vectors")
+    return _top(pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double"), k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score",
         F.lit(visits).alias("visited"), F.lit(reached).alias("recall"),
     )
