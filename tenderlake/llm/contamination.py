@@ -13,7 +13,7 @@ each block.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -57,13 +57,15 @@ def _blocks(items: Iterable[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]
         yield block
 
 
-#: The automata that this worker has built, by block.
+#: The automata of the benchmark that this worker scans for, by block. Workers outlive a scan, automata do not.
 _built: dict[str, object] = {}
 
 
-def _automaton(key: str, items: Broadcast):
-    """The automaton of a block of items. Values: (words in the window, item ids)."""
+def _automaton(key: str, current: tuple[str, ...], items: Broadcast):
+    """The automaton of a block of items. Values: (words in the window, item ids). Those that are not current go."""
     if key not in _built:
+        for old in _built.keys() - set(current):
+            del _built[old]
         import ahocorasick
 
         by_window: dict[bytes, set[str]] = {}
@@ -107,17 +109,23 @@ def _hits(raw: bytes, words: list[bytes], found: list[tuple[int, tuple[int, list
     ]
 
 
-def find(text: Column, items: Broadcast) -> Column:
+def _name(items: Broadcast) -> str:
+    return hashlib.sha256(repr(items.value).encode()).hexdigest()
+
+
+def find(text: Column, items: Broadcast, others: Iterable[Broadcast] = ()) -> Column:
     """The number of words of a text, and the runs of its words inside benchmark windows.
 
     ``first`` and ``last`` count words, ``start`` and ``end`` characters of the
-    original text (end exclusive). NULL and empty texts have no words.
+    original text (end exclusive). NULL and empty texts have no words. Workers
+    keep the automata of ``items`` and of ``others``, which are looked for in
+    the same scan, and forget earlier ones.
     """
-
-    key = uuid.uuid4().hex
+    key = _name(items)
+    current = (key, *map(_name, others))
 
     def run(texts: pa.Array) -> pa.Array:
-        automaton, counts, hits = _automaton(key, items), [], []
+        automaton, counts, hits = _automaton(key, current, items), [], []
         for value in texts:
             raw = (value.as_py() or "").encode()
             words = raw.translate(_FOLD).split()
@@ -151,7 +159,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame
     blocks = blocks or [spark.sparkContext.broadcast([])]
     out = docs
     for i, block in enumerate(blocks):
-        out = out.withColumn(f"_found{i}", find(F.col(text), block))
+        out = out.withColumn(f"_found{i}", find(F.col(text), block, blocks))
     hits = F.array_sort(F.concat(*[F.col(f"_found{i}.hits") for i in range(len(blocks))]))
     covered = F.aggregate(
         "hits",

@@ -24,8 +24,8 @@ from tenderlake.llm import arrays
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-#: Bytes of text that are counted together.
-BLOCK = 1 << 20
+#: Bytes of text that are counted together, and n-grams whose vectors are held at a time.
+BLOCK, HELD = 1 << 20, 2048
 
 PREDICTION = "struct<lang:string,score:double>"
 
@@ -70,16 +70,17 @@ def text_vectors(data: np.ndarray, at: np.ndarray) -> np.ndarray:
             column[present] = np.arange(len(present))
             if not len(present):
                 continue
-            rows = max(1, (8 << 20) // len(present))
-            vectors = _ngram_vectors(present)
+            rows = max(1, (2 << 20) // len(present))
             for r in range(0, b - a, rows):
                 n = min(rows, b - a - r)
                 lo, hi = np.searchsorted(owner, (r, r + n))
                 cells = (owner[lo:hi] - r) * len(present) + column[codes[lo:hi]]
                 counts = np.bincount(cells, minlength=n * len(present)).reshape(n, -1)
-                out[a + r : a + r + n] += counts.astype(np.float32) @ vectors
+                for k in range(0, len(present), HELD):
+                    out[a + r : a + r + n] += counts[:, k : k + HELD].astype(np.float32) @ _ngram_vectors(present[k : k + HELD])
     size = np.linalg.norm(out, axis=1, keepdims=True)
-    return out / np.maximum(size, 1e-9)
+    out /= np.maximum(size, 1e-9)
+    return out
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ def fit(docs: DataFrame, lang: str = "lang", text: str = "text", per_language: i
 
     Rows without language or text are left out, and copies of a text count
     once. The sample is chosen by the hash of the text, so it does not depend on
-    how the table is stored. The
-    driver gets at most one vector per language and batch with sampled texts.
+    how the table is stored. The driver gets at most one vector per language and
+    batch with sampled texts.
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     known = known.withColumn("content", F.xxhash64("text"))
@@ -144,7 +145,7 @@ def identify(text: Column, profiles: Profiles) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         data, at = arrays.utf8(texts)
-        cosines = text_vectors(data, at) @ profiles.vectors.T
+        cosines = np.concatenate([text_vectors(data, at[a : a + 1001]) @ profiles.vectors.T for a in range(0, max(len(texts), 1), 1000)])
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float)
         lang = names[best]
