@@ -18,6 +18,8 @@ from tenderlake.plans import (
     demand,
     explore,
     features,
+    history,
+    market,
     metrics,
     model,
     predictions,
@@ -26,7 +28,7 @@ from tenderlake.plans import (
     trends,
 )
 from tenderlake.plans.warehouse import COMPLETE, WAREHOUSE_TABLES, Warehouse, write_warehouse
-from tenderlake.session import publish_dir, shared_dir
+from tenderlake.session import publish_dir, scratch_path, shared_dir
 from tenderlake.sources.staging import STAGING_TABLES, Staging
 
 DEFAULT_SEGMENT = 42
@@ -151,6 +153,22 @@ def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
     return counts
 
 
+def build_tender_history(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build and write the versions of all tender headers with their periods."""
+    versions = history.tender_history(Staging.read(spark, staging_dir))
+    return _publish(versions, f"{publish_root(spark, staging_dir)}/warehouse/tender_history")
+
+
+def check_staging_links(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """How many staged keys have no counterpart in the tables they refer to; writes those keys."""
+    path = scratch_path(spark, "links")
+    history.link_keys(Staging.read(spark, staging_dir)).write.parquet(path)
+    keys = spark.read.parquet(path)
+    unmatched = keys.where(~F.col("in_parent")).drop("in_parent")
+    unmatched.write.mode("overwrite").parquet(f"{publish_root(spark, staging_dir)}/unmatched_keys")
+    return history.link_report(keys)
+
+
 # ---------------------------------------------------------------- segment reports
 
 
@@ -241,6 +259,21 @@ def market_overview_by_segment(spark, staging_dir, months=DEFAULT_MONTHS):
     return demand.market_overview(warehouse(spark, staging_dir), months)
 
 
+def recommend_open_tenders(spark, staging_dir, as_of="2026-09-30", k=10):
+    """Open tenders per supplier that ask for products it has offered before."""
+    return market.recommend_open_tenders(warehouse(spark, staging_dir), as_of, k)
+
+
+def supplier_rivals(spark, staging_dir):
+    """Per pair of suppliers: lines on which both bid, who was cheaper and who won."""
+    return market.supplier_rivals(warehouse(spark, staging_dir))
+
+
+def buyer_spend_dollar_only(spark, staging_dir):
+    """Awarded spend per buyer that counts only amounts with a valid conversion."""
+    return market.buyer_spend_dollar_only(warehouse(spark, staging_dir))
+
+
 def as_date(value: str | date) -> date:
     return value if isinstance(value, date) else date.fromisoformat(value)
 
