@@ -14,8 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake import versions
 from tenderlake.plans import (
     demand,
+    evaluation,
     explore,
     features,
     history,
@@ -27,7 +29,7 @@ from tenderlake.plans import (
     segmentation,
     trends,
 )
-from tenderlake.plans.warehouse import COMPLETE, WAREHOUSE_TABLES, Warehouse, write_warehouse
+from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
 from tenderlake.session import publish_dir, scratch_path, shared_dir
 from tenderlake.sources.staging import STAGING_TABLES, Staging
 
@@ -53,47 +55,36 @@ def warehouse(spark: SparkSession, staging_dir: str) -> Warehouse:
     the six tables are written once per version of the staging files (named
     by a fingerprint of their paths, sizes and modification times) and then
     scanned as Parquet, with filter pushdown and column pruning. A change to
-    any staging file yields a new fingerprint and a fresh build.
+    any staging file yields a new fingerprint and a fresh build. Builds that
+    broke off are not seen.
     """
     stg = Staging.read(spark, staging_dir)
-    root = warehouse_root(spark, staging_dir, stg)
-    if not _exists(spark, f"{root}/{COMPLETE}/_SUCCESS"):
-        write_warehouse(Warehouse.from_staging(stg), root)
-    wh = Warehouse.read(spark, root)
+    wh = Warehouse.read(spark, versions.current(spark, warehouse_root(spark, staging_dir)) or _build_warehouse(spark, staging_dir, stg))
     wh.stg = stg
     return wh
 
 
-def warehouse_root(spark: SparkSession, staging_dir: str, stg: Staging | None = None) -> str:
-    """Where the warehouse of the current staging files is published."""
-    stg = stg or Staging.read(spark, staging_dir)
-    return f"{publish_root(spark, staging_dir)}/warehouse-{staging_fingerprint(spark, stg)}"
+def _build_warehouse(spark: SparkSession, staging_dir: str, stg: Staging) -> str:
+    wh = Warehouse.from_staging(stg)
+    return versions.build(spark, warehouse_root(spark, staging_dir), lambda path: write_warehouse(wh, path))
 
 
-def staging_fingerprint(spark: SparkSession, stg: Staging) -> str:
-    """Hash of the staging files' paths, sizes and modification times."""
-    parts = []
-    for df in (stg.table(t) for t in STAGING_TABLES):
-        for f in sorted(df.inputFiles()):
-            parts.append(f + "|" + _file_stamp(spark, f))
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def warehouse_root(spark: SparkSession, staging_dir: str) -> str:
+    """Where the warehouses of the current staging files are published."""
+    return f"{publish_root(spark, staging_dir)}/warehouse-{staging_fingerprint(spark, staging_dir)}"
 
 
-def _file_stamp(spark: SparkSession, path: str) -> str:
-    hpath, fs = _hadoop_path(spark, path)
-    st = fs.getFileStatus(hpath)
-    return f"{st.getLen()}|{st.getModificationTime()}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
+def staging_fingerprint(spark: SparkSession, staging_dir: str) -> str:
+    """Hash of the staging files' paths, sizes and modification times, from one listing per table."""
+    parts = []
+    for path in (f"{staging_dir}/{t}{ending}" for t in STAGING_TABLES for ending in (".parquet", "")):
+        folder, fs = versions.hadoop_path(spark, path)
+        if fs.exists(folder):
+            files = fs.listFiles(folder, True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def _publish(df: DataFrame, path: str) -> DataFrame:
@@ -141,12 +132,10 @@ def build_suppliers(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Rebuild all six tables from the whole of staging; report their sizes."""
-    stg = Staging.read(spark, staging_dir)
-    root = warehouse_root(spark, staging_dir, stg)
-    paths = write_warehouse(Warehouse.from_staging(stg), root)
+    root = _build_warehouse(spark, staging_dir, Staging.read(spark, staging_dir))
     counts = None
     for t in WAREHOUSE_TABLES:
-        one = spark.read.parquet(paths[t]).agg(F.count("*").alias("rows")).select(
+        one = spark.read.parquet(f"{root}/{t}").agg(F.count("*").alias("rows")).select(
             F.lit(t).alias("table"), F.col("rows").cast("bigint")
         )
         counts = one if counts is None else counts.unionByName(one)
@@ -415,19 +404,25 @@ def training_split(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS):
     return features.chronological_split(labelled)
 
 
+FITS = {"forest": model.fit_forest, "boosting": model.fit_boosting}
+
+
 def model_path(spark, staging_dir, name="forest"):
+    """Where the fitted models of a family are kept, each in a folder of its own."""
     return f"{publish_root(spark, staging_dir)}/models/{name}"
 
 
+def train_or_reuse(spark, staging_dir, train, retrain=False, settings=None, family="forest"):
+    """Load the saved model, or fit and save one when asked or when none exists.
 
-
-def train_or_reuse(spark, staging_dir, train, retrain=False, settings=None):
-    """Load the saved forest, or fit and save one when asked or when none exists."""
-    path = model_path(spark, staging_dir)
-    if not retrain and _exists(spark, f"{path}/metadata"):
-        return model.load_model(path)
-    fitted = model.fit_forest(train, settings or model.ForestSettings())
-    model.save_model(fitted, path)
+    A model is found only once it is saved completely.
+    """
+    root = model_path(spark, staging_dir, family)
+    saved = None if retrain else versions.current(spark, root)
+    if saved:
+        return model.load_model(f"{saved}/model")
+    fitted = FITS[family](train, *([settings] if settings else []))
+    versions.build(spark, root, lambda path: model.save_model(fitted, f"{path}/model"))
     return fitted
 
 
@@ -482,6 +477,51 @@ def score_pending_bids(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS,
     return _publish(scored, path)
 
 
+def compare_award_models(spark, staging_dir):
+    """ROC and precision-recall curves of the forest and the boosted trees on the same test rows."""
+    train, test, _ = training_split(spark, staging_dir)
+    path = scratch_path(spark, "scored")
+    for family in FITS:
+        fitted = train_or_reuse(spark, staging_dir, train, family=family)
+        scored = model.score(fitted, test, "score").select(F.lit(family).alias("model"), "label", "score")
+        scored.write.mode("append").parquet(path)
+    return metrics.model_curves(spark.read.parquet(path))
+
+
+def calibrate_award_model(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS):
+    """Turn the forest's scores into win probabilities, and report how well both match the outcomes.
+
+    Every other row of the test split teaches the correction, the others check
+    it. It is saved with the model, and all pending predictions are published
+    again with their score and the corrected probability.
+    """
+    wh, feats, labelled = _labelled(spark, staging_dir, as_of, buffer_days)
+    train, test, n_train = features.chronological_split(labelled)
+    fitted = train_or_reuse(spark, staging_dir, train)
+    path = scratch_path(spark, "scored")
+    model.score(fitted, test, "score").select("label", "score", (F.col("row_no") - n_train).alias("place")).write.parquet(path)
+    scored = spark.read.parquet(path)
+    correction = evaluation.fit_correction(scored.where("place % 2 = 1"))
+    evaluation.save_correction(correction, f"{versions.current(spark, model_path(spark, staging_dir))}/correction")
+    pending = model.score(fitted, features.pending_bids(feats, as_of, buffer_days), "score")
+    published = evaluation.corrected(pending, correction).select(*predictions.PREDICTION_COLUMNS, "score")
+    _publish(published, f"{publish_root(spark, staging_dir)}/marts/predictions")
+    return evaluation.reliability(evaluation.corrected(scored.where("place % 2 = 0"), correction))
+
+
+def backtest_predictions(spark, staging_dir, cutoffs=("2025-12-31", "2026-03-31", "2026-06-30"), as_of=AS_OF, settings=None):
+    """Replay the prediction run at past dates with what was known then, and compare it with the later outcomes."""
+    stg = Staging.read(spark, staging_dir)
+    outcomes = label_training_rows(spark, staging_dir, as_of)
+    path = scratch_path(spark, "backtest")
+    for cutoff in cutoffs:
+        wh_path = scratch_path(spark, "known")
+        write_warehouse(Warehouse.from_staging(stg.known_at(cutoff)), wh_path)
+        scored = evaluation.replay(Warehouse.read(spark, wh_path), cutoff, BUFFER_DAYS, settings)
+        scored.withColumn("cutoff", F.lit(cutoff).cast("date")).write.mode("append").parquet(path)
+    return evaluation.backtest_report(spark.read.parquet(path), outcomes, cutoffs)
+
+
 def search_suppliers(spark, staging_dir, text="  DISTRIBUIDORA ", k=50):
     """Suppliers whose name or id contains a text, most active first."""
     return predictions.search_suppliers(warehouse(spark, staging_dir), text, k)

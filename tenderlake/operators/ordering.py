@@ -84,7 +84,15 @@ def running_within(
     name: str = "running",
     total: str = "total",
 ) -> DataFrame:
-    """Inclusive running sum of ``weight`` inside each group, and the group's total.
+    """Inclusive running sum of ``weight`` inside each group, and the group's total; see ``running_sums_within``."""
+    out = running_sums_within(df, group_cols, order_cols, {name: weight})
+    return out.withColumnRenamed(f"{name}_total", total)
+
+
+def running_sums_within(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], weights: dict[str, Column]
+) -> DataFrame:
+    """Inclusive running sums inside each group, as ``<name>`` with the group's ``<name>_total``.
 
     A window partitioned by the group would hand a hot group to one task.
     Here rows are range-partitioned by (group, order) and checkpointed, so a
@@ -98,20 +106,20 @@ def running_within(
     group_cols, order_cols = list(group_cols), list(order_cols)
     n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     placed = (
-        df.withColumn("_rw", weight)
+        df.select("*", *[weight.alias(f"_rw_{n}") for n, weight in weights.items()])
         .repartitionByRange(n_parts, *[F.col(c) for c in group_cols + order_cols])
         .withColumn(_PID, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    slices = placed.groupBy(_PID, *group_cols).agg(F.sum("_rw").alias("_slice"))
+    slices = placed.groupBy(_PID, *group_cols).agg(*[F.sum(f"_rw_{n}").alias(f"_slice_{n}") for n in weights])
     by_group = Window.partitionBy(*group_cols)
     before = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     renamed = {g: f"_rg{i}" for i, g in enumerate(group_cols)}
     offsets = slices.select(
         F.col(_PID).alias("_rpid"),
         *[F.col(g).alias(renamed[g]) for g in group_cols],
-        F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_roff"),
-        F.sum("_slice").over(by_group).alias(total),
+        *[F.coalesce(F.sum(f"_slice_{n}").over(before), F.lit(0)).alias(f"_roff_{n}") for n in weights],
+        *[F.sum(f"_slice_{n}").over(by_group).alias(f"{n}_total") for n in weights],
     )
     cond = F.col(_PID) == F.col("_rpid")
     for g in group_cols:
@@ -122,8 +130,9 @@ def running_within(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    return joined.withColumn(name, F.col("_roff") + F.sum("_rw").over(within)).drop(
-        _PID, "_rpid", "_roff", "_rw", *renamed.values()
+    sums = {n: F.col(f"_roff_{n}") + F.sum(f"_rw_{n}").over(within) for n in weights}
+    return joined.withColumns(sums).drop(
+        _PID, "_rpid", *[f"{c}_{n}" for n in weights for c in ("_roff", "_rw")], *renamed.values()
     )
 
 

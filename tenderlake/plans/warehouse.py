@@ -36,8 +36,6 @@ from tenderlake.sources.staging import Staging
 LINE_KEY = ["tender_id", "line_no"]
 
 WAREHOUSE_TABLES = ("products", "tender_lines", "bid_lines", "award_lines", "institutions", "suppliers")
-#: Marks a warehouse of which all tables are written.
-COMPLETE = "complete"
 
 
 def segment_names(spark: SparkSession) -> DataFrame:
@@ -383,6 +381,4 @@ def write_warehouse(wh: Warehouse, root: str) -> dict[str, str]:
         },
         paths,
     )
-    # Written last: a warehouse without it is an interrupted build, which readers pass over.
-    spark.range(1).write.mode("overwrite").parquet(f"{root}/{COMPLETE}")
     return paths

@@ -8,9 +8,10 @@ version of a record.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -94,6 +95,11 @@ class Staging:
     def read(cls, spark: SparkSession, root: str) -> "Staging":
         return cls(**{t[len("stg_"):]: read_staging_table(spark, root, t) for t in STAGING_TABLES})
 
+    def known_at(self, day: str) -> "Staging":
+        """The snapshots that had arrived by the end of the month of ``day`` (yyyy-mm-dd)."""
+        month = day[:4] + day[5:7]
+        return Staging(**{f.name: getattr(self, f.name).where(F.col("period") <= month) for f in fields(self)})
+
     def table(self, name: str) -> DataFrame:
         """Staging table by its staging name, e.g. ``stg_bids``."""
         return getattr(self, name[len("stg_"):])
