@@ -461,9 +461,15 @@ def time_series_folds(spark, staging_dir, n_splits=5):
 
 
 def model_search(spark, staging_dir, n_iter=20, n_splits=5, seed=42):
-    """Random search of forest and boosting settings over time-ordered folds."""
+    """Random search of forest and boosting settings over time-ordered folds.
+
+    Finished folds are kept per version of the staging files, so a search that
+    was stopped goes on where it was.
+    """
     train, _, n_train = training_split(spark, staging_dir)
-    return search.random_search(train, n_train, n_iter=n_iter, n_splits=n_splits, seed=seed)
+    tag = f"{staging_fingerprint(spark, staging_dir)}-{n_iter}-{n_splits}-{seed}"
+    store = f"{publish_root(spark, staging_dir)}/search/{tag}"
+    return search.random_search(train, n_train, store, n_iter=n_iter, n_splits=n_splits, seed=seed)
 
 
 def score_pending_bids(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS, retrain=False):
