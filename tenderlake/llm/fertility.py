@@ -6,14 +6,14 @@ shouting, decorated or repeated text one of the three leaves its usual band:
 
 * ``chars_per_token`` falls when words are broken into unusual pieces,
 * ``fallback_share`` (tokens that stand for single bytes) rises with
-  characters the vocabulary does not know,
+  characters the vocabulary does not know, beyond what the script always needs,
 * ``token_entropy``, as a share of what the same number of different tokens
   would have, falls when few tokens repeat.
 
 Bands are learned from the corpus: the median of each measure per language
 (per script where the language is not given) and length, as both differ more
-between those than between texts. A text that stays clearly below the median is
-rejected. Where a length has few texts, the nearest lengths of the language
+between those than between texts. A text that stays clearly below the median (above
+it for byte fallback) is rejected. Where a length has few texts, the nearest lengths of the language
 count too; a language with hardly any texts is held to the medians of its
 script, and a rare script to those of all texts.
 """
@@ -44,11 +44,12 @@ MEASURES = (
 
 @dataclass(frozen=True)
 class Limits:
-    """How far below the median of its language and length a text may lie."""
+    """How far a text may lie from the median of its language and length."""
 
     least_chars_per_token: float = 0.93
     least_entropy: float = 0.93
-    most_fallback: float = 0.2
+    #: By how much the share of byte fallback may exceed the median; scripts that the vocabulary spells in bytes have a high one.
+    most_extra_fallback: float = 0.2
     #: Neighbouring lengths are added to a band until so many texts shape it, or the language has no more.
     least_texts: int = 30
     #: Languages and scripts with fewer texts than these have no bands of their own.
@@ -64,7 +65,9 @@ _SCRIPTS = {
     "cyrillic": [0xD0, 0xD1, 0xD2, 0xD3],
     "hebrew": [0xD6, 0xD7],
     "arabic": [0xD8, 0xD9, 0xDA, 0xDB],
+    "armenian": [0xD4, 0xD5],
     "indic": [0xE0],
+    "georgian_ethiopic": [0xE1],
     "cjk": [*range(0xE3, 0xEE)],
 }
 
@@ -175,7 +178,7 @@ _GROUPS = ("_language", "script", "_all")
 
 
 def _medians(measured: DataFrame, limits: Limits) -> DataFrame:
-    """(group, name, _length, chars, entropy) for each language, each script and all texts, from texts near that length.
+    """(group, name, _length, chars, entropy, fallback) for each language, each script and all texts, from texts near that length.
 
     Entropy is carried over to other lengths with care: a longer text has at
     least the same entropy, a shorter one at least the same share of the most
@@ -183,8 +186,8 @@ def _medians(measured: DataFrame, limits: Limits) -> DataFrame:
     """
     texts = measured.filter("not base_failed").select(
         F.explode(F.array(*[F.struct(F.lit(g).alias("group"), F.col(g).alias("name")) for g in _GROUPS])).alias("g"),
-        F.col("_length").alias("_from"), "chars_per_token", "token_entropy",
-    ).select("g.*", "_from", "chars_per_token", "token_entropy")
+        F.col("_length").alias("_from"), "chars_per_token", "token_entropy", "fallback_share",
+    ).select("g.*", "_from", "chars_per_token", "token_entropy", "fallback_share")
     counts = texts.groupBy("group", "name", "_from").count()
     pairs = counts.join(counts.select("group", "name", F.col("_from").alias("_length")), ["group", "name"])
     band = Window.partitionBy("group", "name", "_length")
@@ -200,6 +203,7 @@ def _medians(measured: DataFrame, limits: Limits) -> DataFrame:
     return texts.join(F.broadcast(wanted), ["group", "name", "_from"]).groupBy("group", "name", "_length").agg(
         F.percentile_approx("chars_per_token", 0.5, 1000).alias("chars"),
         F.percentile_approx(F.col("token_entropy") * shorter, 0.5, 1000).alias("entropy"),
+        F.percentile_approx("fallback_share", 0.5, 1000).alias("fallback"),
     )
 
 
@@ -242,14 +246,14 @@ def quality(
     medians, placed = spark.read.parquet(path), measured
     for group in _GROUPS:
         own = medians.filter(F.col("group") == group).select(
-            F.col("name").alias(group), "_length", F.struct("chars", "entropy").alias(f"{group}_median")
+            F.col("name").alias(group), "_length", F.struct("chars", "entropy", "fallback").alias(f"{group}_median")
         )
         placed = placed.join(F.broadcast(own), [group, "_length"], "left")
     median = F.coalesce(*[f"{group}_median" for group in _GROUPS])
     outside = (
         (F.col("chars_per_token") < limits.least_chars_per_token * median["chars"])
         | (F.col("token_entropy") < limits.least_entropy * median["entropy"])
-        | (F.col("fallback_share") > limits.most_fallback)
+        | (F.col("fallback_share") > limits.most_extra_fallback + median["fallback"])
     )
     return placed.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

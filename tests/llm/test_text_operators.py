@@ -56,6 +56,21 @@ def test_fertility_limits_hold_for_few_texts(spark):
     assert {i for i in kept if kept[i]} == {*range(12), 21}
 
 
+def test_scripts_spelled_in_bytes_have_their_own_band(spark):
+    """Made-up texts in scripts that the vocabulary does not know stay; strange signs in Latin text go."""
+    rng, rows = random.Random(6), []
+    for lang, letters in (("hi", range(0x915, 0x939)), ("hy", range(0x561, 0x587)), ("ka", range(0x10D0, 0x10F1)), (None, range(0x1200, 0x1240))):
+        words = ["".join(chr(rng.choice(letters)) for _ in range(rng.randint(3, 9))) for _ in range(300)]
+        rows += [(len(rows) + i, " ".join(rng.sample(words, 120)), lang) for i in range(40)]
+    plain = "river stone garden window market summer winter letter paper music teacher doctor village mountain bridge".split()
+    rows += [(len(rows) + i, " ".join(rng.sample(plain * 8, 120)), "en") for i in range(40)]
+    odd = [" ".join(rng.sample(plain * 6, 60) + [chr(rng.choice(range(0x13000, 0x13400))) for _ in range(60)]) for _ in range(3)]
+    rows += [(1000 + i, text, "en") for i, text in enumerate(odd)]
+    found = fertility.quality(spark.createDataFrame(rows, "doc_id int, text string, lang string"), _vocabulary(fertility.VOCABULARY))
+    kept = {r.doc_id for r in found.filter("kept").collect()}
+    assert len(kept & {*range(200)}) >= 190 and not kept & {1000, 1001, 1002}
+
+
 def test_shards_are_even_and_reproducible(spark, docs):
     def places(df):
         return sorted(map(str, sharding.shards(df, ["doc_id"], 3, seed=5).select("doc_id", "shard", "slot").collect()))
@@ -269,6 +284,7 @@ def test_identifiers_plain_and_disguised():
         "host 192 dot 168 dot 0 dot 1 is up": "192 dot 168 dot 0 dot 1", "ip one nine two dot 168.0 dot one": "one nine two dot 168.0 dot one",
         "ask john at example.com, please": "john at example.com", "ask ann at mail dot example.com": "ann at mail dot example.com",
         "look at example.com": None, "look at joe at example.com": "joe at example.com", "Ann stayed at home.Then she left": None,
+        "write joe at travel dot constructionsites today": "joe at travel dot constructionsites", "we met at 5 dot com": None,
         "3 dot 5 dot 1": None, "1 dot 2 dot 3 dot 999": None,
     }
     for text, expected in cases.items():
