@@ -114,7 +114,7 @@ _SPELLED_PART = re.compile(rf"({_WORD})|[0-9]+|[ -]+", re.IGNORECASE)
 _AT, _DOT = r"(?:at|arroba)", r"(?:dot|punkt|punto|point)"
 _BRACKETED = re.compile(rf"\s?[(\[{{<]\s?(?:({_AT}|@)|{_DOT}|\.)\s?[)\]}}>]\s?|(&#64;|&commat;)|&#46;|&period;", re.IGNORECASE)
 _SPOKEN = re.compile(
-    rf"(?<![\w.+-])[\w.+-]{{1,64}}( {_AT} |@)[\w-]{{1,63}}(?:(?: {_DOT} |\.)[\w-]{{1,63}})* {_DOT} [a-z]{{2,10}}\b",
+    rf"(?<![\w.+-])[\w.+-]{{1,64}}( {_AT} (?=[\w-]*[a-z])|@)[\w-]{{1,63}}(?:(?: {_DOT} |\.)[\w-]{{1,63}})* {_DOT} [a-z]{{2,63}}\b",
     re.IGNORECASE,
 )
 #: Words that stand before "at" and the name of a site, not of a mailbox.
@@ -128,7 +128,7 @@ _BEFORE_SITES = "|".join(
 #: A spoken "at" before a host with a plain last dot. "home.Then" is the end of a sentence, no host.
 _SPOKEN_AT = re.compile(
     rf"(?<![\w.+-])(?!(?:{_BEFORE_SITES}) at )(?:[\w.+-]{{0,63}}\w {_AT} |[\w.+-]{{1,64}}@)[\w-]{{1,63}}(?:(?: {_DOT} |\.)[\w-]{{1,63}})*"
-    r"\.(?!(?-i:[A-Z][a-z]))[a-z]{2,10}\b",
+    r"\.(?!(?-i:[A-Z][a-z]))[a-z]{2,63}\b",
     re.IGNORECASE,
 )
 _AT_HOST = re.compile(rf" {_AT} [\w.-]+\.[a-z]")
