@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.llm.remembered import remember
+
 VOCABULARY = "byte_bpe_50k.json"
 #: Words whose tokens a Python worker remembers.
 REMEMBERED = 500_000
@@ -237,14 +239,9 @@ def _words(text: str) -> list[str]:
     return [words[0], *[" " + w for w in words[1:]]]
 
 
-_loaded: dict[str, Codec] = {}
-
-
 def codec(path: str) -> Codec:
     """The codec of a vocabulary file, loaded once per worker."""
-    if path not in _loaded:
-        _loaded[path] = Codec(path)
-    return _loaded[path]
+    return remember(f"codec {path}", lambda: Codec(path))
 
 
 def _slices(texts: pa.Array, rows: int = 500) -> list[list[str]]:

@@ -22,6 +22,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.llm.remembered import remember
+
 WINDOW = 10
 #: Characters of benchmark text in one automaton; about 60 nodes are kept per word.
 BLOCK_CHARS = 500_000
@@ -57,28 +59,20 @@ def _blocks(items: Iterable[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]
         yield block
 
 
-#: The automata of the benchmark that this worker scans for, by block. Workers outlive a scan, automata do not.
-_built: dict[str, object] = {}
-
-
-def _automaton(key: str, current: tuple[str, ...], items: Broadcast):
-    """The automaton of a block of items. Values: (words in the window, item ids). Those that are not current go."""
-    if key not in _built:
-        for old in _built.keys() - set(current):
-            del _built[old]
-        import ahocorasick
+def _automaton(items: Broadcast):
+    """The automaton of a block of items. Values: (words in the window, item ids)."""
+    import ahocorasick
 
-        by_window: dict[bytes, set[str]] = {}
-        for item, text in items.value:
-            for w in windows(text):
-                by_window.setdefault(w, set()).add(item)
-        found = ahocorasick.Automaton()
-        for w, ids in by_window.items():
-            found.add_word(f" {w.decode('latin-1')} ", (w.count(b" ") + 1, sorted(ids)))
-        if by_window:
-            found.make_automaton()
-        _built[key] = found
-    return _built[key]
+    by_window: dict[bytes, set[str]] = {}
+    for item, text in items.value:
+        for w in windows(text):
+            by_window.setdefault(w, set()).add(item)
+    found = ahocorasick.Automaton()
+    for w, ids in by_window.items():
+        found.add_word(f" {w.decode('latin-1')} ", (w.count(b" ") + 1, sorted(ids)))
+    if by_window:
+        found.make_automaton()
+    return found
 
 
 def _hits(raw: bytes, words: list[bytes], found: list[tuple[int, tuple[int, list[str]]]]) -> list[dict]:
@@ -109,23 +103,16 @@ def _hits(raw: bytes, words: list[bytes], found: list[tuple[int, tuple[int, list
     ]
 
 
-def _name(items: Broadcast) -> str:
-    return hashlib.sha256(repr(items.value).encode()).hexdigest()
-
-
-def find(text: Column, items: Broadcast, others: Iterable[Broadcast] = ()) -> Column:
+def find(text: Column, items: Broadcast) -> Column:
     """The number of words of a text, and the runs of its words inside benchmark windows.
 
     ``first`` and ``last`` count words, ``start`` and ``end`` characters of the
-    original text (end exclusive). NULL and empty texts have no words. Workers
-    keep the automata of ``items`` and of ``others``, which are looked for in
-    the same scan, and forget earlier ones.
+    original text (end exclusive). NULL and empty texts have no words.
     """
-    key = _name(items)
-    current = (key, *map(_name, others))
+    name = f"automaton {hashlib.sha256(repr(items.value).encode()).hexdigest()}"
 
     def run(texts: pa.Array) -> pa.Array:
-        automaton, counts, hits = _automaton(key, current, items), [], []
+        automaton, counts, hits = remember(name, lambda: _automaton(items)), [], []
         for value in texts:
             raw = (value.as_py() or "").encode()
             words = raw.translate(_FOLD).split()
@@ -159,7 +146,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame
     blocks = blocks or [spark.sparkContext.broadcast([])]
     out = docs
     for i, block in enumerate(blocks):
-        out = out.withColumn(f"_found{i}", find(F.col(text), block, blocks))
+        out = out.withColumn(f"_found{i}", find(F.col(text), block))
     hits = F.array_sort(F.concat(*[F.col(f"_found{i}.hits") for i in range(len(blocks))]))
     covered = F.aggregate(
         "hits",

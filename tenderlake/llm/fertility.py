@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays
+from tenderlake.llm.remembered import remember
 from tenderlake.session import scratch_path
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -93,13 +94,8 @@ class _Vocabulary:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint16)
 
 
-_loaded: dict[str, _Vocabulary] = {}
-
-
 def _vocabulary(path: str) -> _Vocabulary:
-    if path not in _loaded:
-        _loaded[path] = _Vocabulary(path)
-    return _loaded[path]
+    return remember(f"vocabulary {path}", lambda: _Vocabulary(path))
 
 
 def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:

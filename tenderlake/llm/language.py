@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays
+from tenderlake.llm.remembered import forget
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -111,6 +112,7 @@ def fit(docs: DataFrame, lang: str = "lang", text: str = "text", per_language: i
     place = F.col("content") / 2.0**64 + 0.5
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             vectors = text_vectors(*arrays.utf8(batch["text"]))
             names, index = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
@@ -144,6 +146,7 @@ def identify(text: Column, profiles: Profiles) -> Column:
     names = np.array(profiles.names, object)
 
     def run(texts: pa.Array) -> pa.Array:
+        forget()
         data, at = arrays.utf8(texts)
         cosines = np.concatenate([text_vectors(data, at[a : a + 1001]) @ profiles.vectors.T for a in range(0, max(len(texts), 1), 1000)])
         best = cosines.argmax(axis=1)
