@@ -35,6 +35,7 @@ _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[0x41:0x5B] = _SYMBOL[0x61:0x7B] = np.arange(1, 27)
 _SYMBOL[0x80:] = np.arange(27, 155)
 _KINDS = 155
+_LATIN = (_SYMBOL > 0) & (_SYMBOL < 27)
 
 _letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (_KINDS, DIMENSIONS))
 _ROTATED = [np.roll(_letters, k, axis=1) for k in range(3)]
@@ -148,11 +149,13 @@ def identify(text: Column, profiles: Profiles) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         forget()
         data, at = arrays.utf8(texts)
-        cosines = np.concatenate([text_vectors(data, at[a : a + 1001]) @ profiles.vectors.T for a in range(0, max(len(texts), 1), 1000)])
+        # A part of the batch at a time, as counting takes many times the size of the text.
+        parts = [at[a : a + 1001] for a in range(0, max(len(texts), 1), 1000)]
+        cosines = np.concatenate([text_vectors(data, part) @ profiles.vectors.T for part in parts])
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float)
         lang = names[best]
-        letters = arrays.per_text((_SYMBOL[data] > 0) & (_SYMBOL[data] < 27), at)
+        letters = np.concatenate([arrays.per_text(_LATIN[data[part[0] : part[-1]]], part - part[0]) for part in parts])
         for i in np.flatnonzero(letters == 0).tolist():
             if not any(map(str.isalpha, texts[i].as_py() or "")):
                 lang[i], score[i] = UNKNOWN, 0.0

@@ -177,29 +177,32 @@ def _fragments(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def shared(fragments: DataFrame) -> DataFrame:
-    """The rows (fragment, node) whose fragment several nodes have, without repeats."""
+    """The rows (fragment, node) whose fragment several nodes have, without repeats.
+
+    Sorted rows stream past; only the last one is held, until the next tells
+    whether its fragment is shared.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.stack([b["fragment"].to_numpy(), b["node"].to_numpy()]) for b in batches]
-        if not held:
-            return
-        fragment, node = np.concatenate(held, axis=1)
-        held.clear()
-        order = np.lexsort((node, fragment))
-        fragment, node = fragment[order], node[order]
-        new = np.ones(len(node), bool)
-        new[1:] = (fragment[1:] != fragment[:-1]) | (node[1:] != node[:-1])
-        fragment, node = fragment[new], node[new]
-        same = np.zeros(len(node) + 1, bool)
-        same[1:-1] = fragment[1:] == fragment[:-1]
-        several = same[1:] | same[:-1]
-        for a in range(0, int(several.sum()), 100_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(fragment[several][a : a + 100_000]), pa.array(node[several][a : a + 100_000])],
-                ["fragment", "node"],
-            )
+        held, sent = np.zeros((2, 0), np.int64), False
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([batch["fragment"].to_numpy(), batch["node"].to_numpy()])], axis=1)
+            new = np.ones(rows.shape[1], bool)
+            new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+            rows = rows[:, new]
+            if not rows.shape[1]:
+                continue
+            same = np.concatenate(([False], rows[0, 1:] == rows[0, :-1], [False]))
+            several = same[1:] | same[:-1]
+            sent_before, sent = sent, bool(several[-1]) or (sent and rows.shape[1] == 1)
+            several[0] &= not sent_before
+            yield pa.RecordBatch.from_arrays([pa.array(rows[0, several]), pa.array(rows[1, several])], ["fragment", "node"])
+            held = rows[:, -1:]
 
-    return fragments.repartition("fragment").mapInArrow(run, "fragment bigint, node bigint")
+    return (
+        fragments.repartition("fragment").sortWithinPartitions("fragment", "node")
+        .mapInArrow(run, "fragment bigint, node bigint")
+    )
 
 
 def _may_be_similar(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
