@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import versions
 from tenderlake.plans import (
+    coding,
     demand,
     evaluation,
     explore,
@@ -24,10 +25,14 @@ from tenderlake.plans import (
     market,
     metrics,
     model,
+    monitoring,
     predictions,
+    purchasing,
+    records,
     search,
     segmentation,
     trends,
+    updating,
 )
 from tenderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, write_warehouse
 from tenderlake.session import publish_dir, scratch_path, shared_dir
@@ -87,6 +92,22 @@ def staging_fingerprint(spark: SparkSession, staging_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def update_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Apply the newest month to the warehouse of all months before, and report the rows it added or changed.
+
+    The result becomes the warehouse that all reports on these staging files read.
+    """
+    stg = Staging.read(spark, staging_dir)
+    month = stg.newest_month() or ""
+    earlier = scratch_path(spark, "earlier")
+    write_warehouse(Warehouse.from_staging(stg.before(month)), earlier)
+    before = Warehouse.read(spark, earlier)
+    path = versions.build(
+        spark, warehouse_root(spark, staging_dir), lambda root: updating.apply_month(before, stg, month, root)
+    )
+    return updating.changes(before, Warehouse.read(spark, path))
+
+
 def _publish(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -263,6 +284,36 @@ def buyer_spend_dollar_only(spark, staging_dir):
     return market.buyer_spend_dollar_only(warehouse(spark, staging_dir))
 
 
+def check_award_prices(spark, staging_dir):
+    """Every priced award beside what its product usually cost in the year before."""
+    return purchasing.award_prices(warehouse(spark, staging_dir))
+
+
+def find_split_purchases(spark, staging_dir, gap_days=30):
+    """Series of small tenders of a buyer for the same product shortly after one another."""
+    return purchasing.split_purchases(warehouse(spark, staging_dir), gap_days).select(
+        "institution_id", "product_code", "first_published", "last_published", "tenders", "budget"
+    )
+
+
+def review_decision_time(spark, staging_dir, as_of="2026-09-30"):
+    """How long bids wait for an award, counting those still open."""
+    return purchasing.decision_time(warehouse(spark, staging_dir), as_of)
+
+
+def classify_uncoded_lines(spark, staging_dir, taught_before="2026-04-01"):
+    """Suggested product segments for tender lines without a valid code."""
+    return coding.suggest_segments(warehouse(spark, staging_dir), taught_before)
+
+
+def export_tender_records(spark, staging_dir):
+    """Write one complete JSON record per tender for other systems, and return the records as written."""
+    found = records.tender_records(warehouse(spark, staging_dir))
+    path = versions.build(spark, f"{publish_root(spark, staging_dir)}/exports/tenders", found.write.json)
+    # The mark of a complete export is set by now; only the records are read.
+    return spark.read.schema(found.schema).json(path)
+
+
 def as_date(value: str | date) -> date:
     return value if isinstance(value, date) else date.fromisoformat(value)
 
@@ -528,6 +579,24 @@ def backtest_predictions(spark, staging_dir, cutoffs=("2025-12-31", "2026-03-31"
     return evaluation.backtest_report(spark.read.parquet(path), outcomes, cutoffs)
 
 
+def simulate_bid_prices(spark, staging_dir, percents=(80, 90, 100, 110, 120), as_of=AS_OF, buffer_days=BUFFER_DAYS):
+    """Win probability of every pending bid line at lower and higher prices; publish the simulated prices."""
+    wh, feats, labelled = _labelled(spark, staging_dir, as_of, buffer_days)
+    fitted = train_or_reuse(spark, staging_dir, features.chronological_split(labelled)[0])
+    priced = monitoring.at_other_prices(features.pending_bids(feats, as_of, buffer_days), wh.bid_lines, percents)
+    scored = model.score(fitted, priced, "probability").select(
+        "tender_id", "bid_id", "line_no", "supplier_id", "price_percent", "bid_unit_price", "probability"
+    )
+    return _publish(scored, f"{publish_root(spark, staging_dir)}/marts/simulated_prices")
+
+
+def monitor_feature_drift(spark, staging_dir, as_of=AS_OF, buffer_days=BUFFER_DAYS):
+    """How far the features of pending bids have moved from those the model learned from."""
+    _, feats, labelled = _labelled(spark, staging_dir, as_of, buffer_days)
+    train, _, _ = features.chronological_split(labelled)
+    return monitoring.feature_drift(train, features.pending_bids(feats, as_of, buffer_days))
+
+
 def search_suppliers(spark, staging_dir, text="  DISTRIBUIDORA ", k=50):
     """Suppliers whose name or id contains a text, most active first."""
     return predictions.search_suppliers(warehouse(spark, staging_dir), text, k)

@@ -308,6 +308,9 @@ def correlation_matrix(wide: DataFrame, cols: list[str] = FEATURES) -> DataFrame
 # ------------------------------------------------------------------ clustering
 
 
+#: k-means runs until no centre moves; this bounds a fit that swings between two states.
+MAX_ITERATIONS = 1_000
+
 #: k-means restarts that the driver submits at the same time.
 RESTARTS_AT_ONCE = 8
 
@@ -323,7 +326,7 @@ def kmeans_best(wide: DataFrame, k: int = 4, n_init: int = 20, seed: int = 42):
     data = z_vectors(wide).select("supplier_id", "z").cache()
 
     def fit(restart: int):
-        model = KMeans(k=k, seed=restart, featuresCol="z", predictionCol="cluster").fit(data)
+        model = KMeans(k=k, seed=restart, maxIter=MAX_ITERATIONS, tol=0.0, featuresCol="z", predictionCol="cluster").fit(data)
         return model, model.summary.trainingCost
 
     try:

@@ -100,6 +100,15 @@ class Staging:
         month = day[:4] + day[5:7]
         return Staging(**{f.name: getattr(self, f.name).where(F.col("period") <= month) for f in fields(self)})
 
+    def before(self, month: str) -> "Staging":
+        """The snapshots older than ``month`` (yyyymm)."""
+        return Staging(**{f.name: getattr(self, f.name).where(F.col("period") < month) for f in fields(self)})
+
+    def newest_month(self) -> str | None:
+        """The greatest period of any table."""
+        newest = [getattr(self, f.name).agg(F.max("period")).first()[0] for f in fields(self)]
+        return max((m for m in newest if m), default=None)
+
     def table(self, name: str) -> DataFrame:
         """Staging table by its staging name, e.g. ``stg_bids``."""
         return getattr(self, name[len("stg_"):])
