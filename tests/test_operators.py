@@ -177,3 +177,32 @@ def test_exact_percentiles_without_groups(spark):
 
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 4, 10)], "v double")
     assert exact_median(df, [], "v").first().median == 3.0
+
+
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_newest_rows_dealt_for_a_join_are_not_shuffled_again(spark):
+    head = spark.range(50).selectExpr("string(id % 7) t", "string(id) h", "string(id % 3) period")
+    line = spark.range(50).selectExpr("string(id % 7) t", "string(id % 5) l", "string(id) v", "string(id % 3) period")
+    plain = latest_per_key(line, ["t", "l"]).join(latest_per_key(head, ["t"]).drop("period"), "t")
+    dealt = latest_per_key(line, ["t", "l"], together=["t"]).join(latest_per_key(head, ["t"]).drop("period"), "t")
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, plain.collect()))
+    assert _shuffles(dealt.hint("merge")) <= 2
+
+
+def test_competition_of_ordinary_lines_takes_one_shuffle(spark):
+    bids = spark.range(200).selectExpr("string(id % 40) line", "string(id % 9) supplier", "double(id) unit")
+    none = spark.createDataFrame([], "line string")
+    assert _shuffles(line_competition(bids, ["line"], "supplier", "unit", none)) == 1
+
+
+def test_crowded_lines_are_ranked_with_the_same_result(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["a", "b", None]), rng.choice(["s", "t", "u", None]), float(rng.randint(0, 9))) for i in range(90)]
+    bids = spark.createDataFrame(rows, "id int, line string, supplier string, unit double")
+    crowded = spark.createDataFrame([("a",), (None,)], "line string")
+    seen, ranked = line_competition(bids, ["line"], "supplier", "unit"), line_competition(bids, ["line"], "supplier", "unit", crowded)
+    assert sorted(ranked.collect(), key=lambda r: r.id) == sorted(seen.select(ranked.columns).collect(), key=lambda r: r.id)
