@@ -206,3 +206,10 @@ def test_crowded_lines_are_ranked_with_the_same_result(spark):
     crowded = spark.createDataFrame([("a",), (None,)], "line string")
     seen, ranked = line_competition(bids, ["line"], "supplier", "unit"), line_competition(bids, ["line"], "supplier", "unit", crowded)
     assert sorted(ranked.collect(), key=lambda r: r.id) == sorted(seen.select(ranked.columns).collect(), key=lambda r: r.id)
+
+
+def test_only_groups_at_partition_borders_get_offsets(spark):
+    from tenderlake.operators.ordering import edge_slices
+
+    placed = spark.range(5000).selectExpr("id div 5 g").repartitionByRange(4, "g").withColumn("p", F.spark_partition_id())
+    assert edge_slices(placed, "p", ["g"], [F.count("*").alias("n")]).count() <= 8
