@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tenderlake.llm import contamination, language, pii, sharding
+from tenderlake.llm import contamination, language, pii, sharding, similarity
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 KINDS = {
@@ -142,3 +142,9 @@ def test_one_row_of_near_duplicates_stays(spark):
     assert kept.columns == corpus_pipeline.COLUMNS
     _same(kept.select("doc_id", "text"), [(3, near), (3, two), (9, "alone"), (4, None), (6, "")])
     assert corpus_pipeline.unlike_documents(spark, docs.filter(F.lit(False)), "").count() == 0
+
+
+def test_texts_of_unmarked_rows_are_kept_out_of_a_join(spark):
+    wanted, rows = spark.range(0, 1000, 10).toDF("key"), spark.range(1000).toDF("key")
+    met = {r.key for r in rows.filter(similarity.among(wanted, "key")).collect()}
+    assert met >= set(range(0, 1000, 10)) and len(met) < 120
