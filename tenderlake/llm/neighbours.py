@@ -8,7 +8,8 @@ true neighbours are found by brute force, and visits widen until the wanted
 share of them lies in a visited leaf.
 
 Queries meet the vectors of a leaf in blocks of bounded size, so a crowded leaf
-spreads over tasks. Of vectors with equal components only those of the smallest
+spreads over tasks. A query is sent once for every few leaves that lie beside each
+other in the tree, with a note of those it visits. Of vectors with equal components only those of the smallest
 ids can be among the nearest, so the others need not be compared.
 """
 
@@ -34,6 +35,8 @@ BLOCK_NUMBERS, QUERIES = 1 << 17, 1000
 #: Neighbours that a task holds before it passes them on.
 HELD = 1_000_000
 BRANCHES, LEAF_ROWS, ROUNDS = 8, 250, 8
+#: Neighbouring leaves that a query is sent to together.
+TOGETHER = 4
 #: Scores closer than this are ties: sums of equal products differ by less.
 TIE = 12
 
@@ -289,26 +292,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
         for batch in batches:
             for start in range(0, batch.num_rows, QUERIES):
                 part = batch.slice(start, QUERIES)
-                numbers, queries, visitors = part.column(0).to_numpy(), _numbers(part.column(1), dim), {}
+                numbers, queries = part.column(0).to_numpy(), _numbers(part.column(1), dim)
+                visited = np.zeros((len(numbers), -(-len(sizes) // TOGETHER), TOGETHER), dtype=bool)
                 for i, query in enumerate(_unit(queries)):
                     reach = 0
                     for n, leaf in enumerate(shared.value.nearest_leaves(query), 1):
-                        visitors.setdefault(leaf, []).append(i)
+                        visited[i, leaf // TOGETHER, leaf % TOGETHER] = True
                         reach += sizes[leaf]
                         if n >= visits and reach > k:
                             break
-                for leaf, rows in visitors.items():
+                for group in np.flatnonzero(visited.any(axis=(0, 2))):
+                    rows = np.flatnonzero(visited[:, group].any(axis=1))
                     yield pa.record_batch(
-                        [pa.array([leaf], pa.int32()), [numbers[rows].tobytes()], [queries[rows].tobytes()]], ["leaf", "query_ids", "queries"]
+                        [pa.array([group], pa.int32()), *([x.tobytes()] for x in (numbers[rows], queries[rows], visited[rows, group]))],
+                        ["group", "query_ids", "queries", "visited"],
                     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best of each query in this task's leaves; what is held is passed on when it grows large."""
         held, n = [], 0
-        for query_ids, queries, ids, vectors in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        for query_ids, queries, visited, leaf, ids, vectors in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            here = np.frombuffer(visited.as_buffer(), bool).reshape(-1, TOGETHER)[:, leaf.as_py() % TOGETHER]
+            if not here.any():
+                continue
             query_ids, ids = (np.frombuffer(x.as_buffer(), np.int64) for x in (query_ids, ids))
-            queries, vectors = (_unit(np.frombuffer(x.as_buffer(), number).reshape(-1, dim)) for x in (queries, vectors))
-            for asking, places, scores in _compare(queries, query_ids, vectors, ids, k):
+            queries, vectors = (np.frombuffer(x.as_buffer(), number).reshape(-1, dim) for x in (queries, vectors))
+            for asking, places, scores in _compare(_unit(queries[here]), query_ids[here], _unit(vectors), ids, k):
                 held.append((asking, ids[places], scores))
                 n += len(places)
             if n > HELD:
@@ -320,8 +329,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
         if held:
             yield pa.record_batch(list(_leading(held, k)), ["query_id", "vec_id", "score"])
 
-    questions = asked.mapInArrow(route, "leaf int, query_ids binary, queries binary")
-    pairs = questions.join(_blocks(placed, dim), "leaf").select("query_ids", "queries", "ids", "vectors")
+    # Spark cannot know how many leaves a query visits; it would take the questions for a table small enough to broadcast.
+    questions = asked.mapInArrow(route, "group int, query_ids binary, queries binary, visited binary").hint("merge")
+    blocks = _blocks(placed, dim).withColumn("group", F.floor(F.col("leaf") / TOGETHER).cast("int"))
+    pairs = questions.join(blocks, "group").select("query_ids", "queries", "visited", "leaf", "ids", "vectors")
     return _top(pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double"), k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score",
         F.lit(visits).alias("visited"), F.lit(reached).alias("recall"),

@@ -62,3 +62,10 @@ def test_few_and_no_vectors(spark):
     assert _found(neighbours.nearest(df, df)) == {0: [(2, 0.0), (1, -1.0)], 1: [(2, 0.0), (0, -1.0)], 2: [(0, 0.0), (1, 0.0)]}
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
     assert neighbours.nearest(df.limit(1), df.limit(1)).count() == 0
+
+
+def test_routed_queries_are_not_broadcast(spark):
+    """They outgrow the table: one copy for every few leaves that a query visits."""
+    df = spark.range(500).selectExpr("id AS vec_id", "array(float(id % 7 + 1), float(id), 1f) AS embedding")
+    plan = neighbours.nearest(df, df.filter("vec_id % 50 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
