@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.dedupe import latest_per_key
 from tenderlake.operators.ordering import percent_rank, row_numbers, running_totals
-from tenderlake.operators.rival import line_competition
+from tenderlake.operators.rival import line_competition, line_median
 
 
 def test_latest_per_key_keeps_newest_period(spark):
@@ -62,6 +62,28 @@ def test_rival_median_matches_brute_force_on_a_hot_line(spark):
         assert got[i][1] == want, (i, line, sup)
 
 
+def test_line_median_on_short_and_hot_lines(spark):
+    import statistics
+
+    rng = random.Random(5)
+    rows = [(i, "hot" if i % 3 else f"l{rng.randint(0, 90)}", None if i % 7 == 0 else float(rng.randint(0, 99))) for i in range(2100)]
+    df = spark.createDataFrame([*rows, (-1, None, 1.0), (-2, "unpriced", None)], "id int, line string, price double").repartition(6)
+    got = {r.id: (r._n, r._m) for r in line_median(df, ["line"], "price").collect()}
+    assert len(got) == len(rows) + 1 and got[-2] == (1, None)
+    for i, line, _ in rows:
+        prices = [r[2] for r in rows if r[1] == line]
+        priced = [x for x in prices if x is not None]
+        assert got[i] == (len(prices), statistics.median(priced) if priced else None)
+
+
+def test_supplier_behaviour_shuffles_offers_once(spark, sf_small):
+    """The rows are read twice but joined once: the plan has no scan of the bid or award lines' keys left."""
+    from tenderlake.jobs import supplier_behaviour
+
+    plan = supplier_behaviour(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "offers-" in plan and "line_no" not in plan
+
+
 def test_merge_versions_equals_newest_over_the_union(spark):
     from tenderlake.streaming.restated import merge_versions
 
