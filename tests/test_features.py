@@ -96,3 +96,12 @@ def test_null_dates_sort_last_in_split(spark):
     df = spark.createDataFrame(rows, "bid_id string, line_no string, bid_on date, label boolean")
     _, test, n_train = features.chronological_split(df)
     assert n_train == 4 and [r.bid_id for r in test.collect()] == ["b1"]
+
+
+def test_training_split_sorts_only_the_named_columns(spark, sf_small):
+    from tenderlake import jobs
+
+    whole, _, n = jobs.training_split(spark, sf_small)
+    narrow, _, same_n = jobs.training_split(spark, sf_small, columns=["label"])
+    assert narrow.columns == ["bid_on", "bid_id", "line_no", "label", "row_no"] and same_n == n
+    assert narrow.exceptAll(whole.select(narrow.columns)).isEmpty() and narrow.count() == whole.count()
