@@ -105,3 +105,13 @@ def test_training_split_sorts_only_the_named_columns(spark, sf_small):
     narrow, _, same_n = jobs.training_split(spark, sf_small, columns=["label"])
     assert narrow.columns == ["bid_on", "bid_id", "line_no", "label", "row_no"] and same_n == n
     assert narrow.exceptAll(whole.select(narrow.columns)).isEmpty() and narrow.count() == whole.count()
+
+
+def test_training_rows_are_those_of_the_split(spark):
+    # Many bids on few days and some without a date, made up for the test.
+    days = [dt.date(2026, 1, 1), dt.date(2026, 1, 2), None]
+    for n, undated in ((17, False), (17, True), (1, False)):
+        rows = [(f"b{i % 5}", str(i), None if undated else days[i % 3], True) for i in range(n)]
+        df = spark.createDataFrame(rows, "bid_id string, line_no string, bid_on date, label boolean")
+        want = features.chronological_split(df)[0].drop("row_no")
+        assert sorted(r.line_no for r in features.training_rows(df).collect()) == sorted(r.line_no for r in want.collect())

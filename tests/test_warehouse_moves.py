@@ -1,20 +1,36 @@
-"""Large tables are moved between tasks as seldom as their joins allow."""
+"""Large tables are moved between tasks, and worked out, as seldom as the jobs allow."""
 
 from __future__ import annotations
 
+import pytest
+
 from tenderlake import jobs
+from tenderlake.plans import features
+from tenderlake.plans.warehouse import Warehouse
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as they are for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def _shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-def test_tender_lines_stay_with_their_tender(spark, sf_small):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        lines = jobs.staging_warehouse(spark, sf_small).tender_lines
-        # Headers, lines and awards move once each.
-        assert _shuffles(lines) == 3
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+def test_tender_lines_stay_with_their_tender(spark, sf_small, no_broadcast):
+    # Headers, lines and awards move once each.
+    assert _shuffles(jobs.staging_warehouse(spark, sf_small).tender_lines) == 3
+
+
+def test_features_move_once_for_their_labels(spark, no_broadcast):
+    awards = spark.createDataFrame([("t", "1", "b", "s"), ("t", "1", "c", None)], "tender_id string, line_no string, bid_id string, supplier_id string")
+    bids = awards.selectExpr("*", "date'2026-01-01' AS bid_on")
+    labelled = features.label_outcomes(bids, Warehouse(tables={"award_lines": awards}), "2026-01-02")
+    assert _shuffles(labelled) == 2
+    # A bid without a supplier never wins.
+    assert {r.bid_id: r.label for r in labelled.collect()} == {"b": True, "c": False}
