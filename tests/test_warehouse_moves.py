@@ -34,3 +34,11 @@ def test_features_move_once_for_their_labels(spark, no_broadcast):
     assert _shuffles(labelled) == 2
     # A bid without a supplier never wins.
     assert {r.bid_id: r.label for r in labelled.collect()} == {"b": True, "c": False}
+
+
+def test_behaviour_is_worked_out_once_for_the_feature_table(spark, sf_small, monkeypatch):
+    seen = []
+    build = jobs.segmentation.feature_matrix
+    monkeypatch.setattr(jobs.segmentation, "feature_matrix", lambda rows, least: seen.append(rows) or build(rows, least))
+    jobs.feature_table(spark, sf_small)
+    assert _shuffles(seen[0]) == 0
