@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 import pytest
 
 from tenderlake import jobs
-from tenderlake.plans import features
+from tenderlake.plans import features, warehouse
 from tenderlake.plans.warehouse import Warehouse
 
 
@@ -42,3 +46,20 @@ def test_behaviour_is_worked_out_once_for_the_feature_table(spark, sf_small, mon
     monkeypatch.setattr(jobs.segmentation, "feature_matrix", lambda rows, least: seen.append(rows) or build(rows, least))
     jobs.feature_table(spark, sf_small)
     assert _shuffles(seen[0]) == 0
+
+
+def test_reports_build_only_the_tables_they_read(spark, sf_small, monkeypatch):
+    staging = tempfile.mkdtemp(prefix="run-staging-", dir="/tmp")
+    for table in Path(sf_small).glob("stg_*.parquet"):
+        shutil.copy(table, staging)
+    built = []
+    for name in ("build_tender_lines", "build_bid_lines", "build_award_lines", "build_products", "build_suppliers"):
+        build = getattr(warehouse, name)
+        monkeypatch.setattr(warehouse, name, lambda *a, name=name, build=build: built.append(name) or build(*a))
+    lines = sorted(jobs.lines_by_procedure(spark, staging).collect())
+    assert built == ["build_tender_lines"]
+    # The next report finds them, and a complete warehouse says the same.
+    jobs.largest_tenders(spark, staging).collect()
+    assert built == ["build_tender_lines"]
+    jobs.rebuild_warehouse(spark, staging)
+    assert sorted(jobs.lines_by_procedure(spark, staging).collect()) == lines
