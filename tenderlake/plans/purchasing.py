@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parse import clean_code
-from tenderlake.operators.quantiles import exact_median
+from tenderlake.operators.ordering import rank_within
 from tenderlake.operators.spread import spread_join
 from tenderlake.plans.warehouse import Warehouse
+from tenderlake.session import scratch_path
 
+#: Neighbouring prices of a product that are looked through together.
+BUNCH = 1_000
 SMALL_PROCEDURE = "LICITACION REDUCIDA"
 
 
@@ -19,30 +22,56 @@ def award_prices(wh: Warehouse, days: int = 365) -> DataFrame:
     """Every priced award beside the median price of its product over the ``days`` before.
 
     All awards of a product on one day look back on the same prices, so medians
-    are taken per product and day. Days and prices meet by product and period of
-    ``days``, with frequent products spread over tasks.
+    are taken per product and day.
     """
     priced = wh.award_lines.select(
         "tender_id", "line_no", "bid_id", clean_code("product_code").alias("product_code"), "awarded_on", "award_unit_price"
     ).where(F.col("product_code").isNotNull() & F.col("awarded_on").isNotNull() & (F.col("award_unit_price") > 0))
-    day = F.unix_date("awarded_on")
-    period = F.floor(day / days)
-    asked = priced.select("product_code", "awarded_on").distinct().withColumn("period", F.explode(F.array(period - 1, period)))
-    paid = priced.select(
-        "product_code", period.alias("period"), F.col("awarded_on").alias("paid_on"), F.col("award_unit_price").alias("price"),
-        "tender_id", "line_no", "bid_id",
-    )
-    age = F.datediff("awarded_on", "paid_on")
-    # The larger side is dealt over tasks by its rows, which are distinct.
-    before = spread_join(paid, asked, ["product_code", "period"]).where(age.between(1, days))
-    usual = exact_median(before, ["product_code", "awarded_on"], "price", "usual_price")
-    return priced.join(usual, ["product_code", "awarded_on"], "left").select(
+    return priced.join(_usual_prices(priced, days), ["product_code", "awarded_on"], "left").select(
         "tender_id", "line_no", "bid_id", "product_code", "awarded_on", "award_unit_price",
         F.coalesce("n", F.lit(0).cast("bigint")).alias("earlier_awards"), "usual_price",
         (F.col("award_unit_price") / F.col("usual_price")).alias("price_ratio"),
     )
 
 
+def _usual_prices(priced: DataFrame, days: int) -> DataFrame:
+    """Number (``n``) and median of a product's prices in the ``days`` before each day on which it was awarded.
+
+    A product's prices are put in order and bunched. How many prices of each
+    bunch a day looks back on tells which bunches hold its middle ones, and only
+    these are looked through. So no row is made per price and day.
+    """
+    paid = priced.select("product_code", "awarded_on", F.col("award_unit_price").alias("price"))
+    ranked = rank_within(paid, ["product_code"], ["price", "awarded_on"])
+    path = scratch_path(priced.sparkSession, "prices")
+    (
+        ranked.groupBy("product_code", F.floor(F.col("rank") / BUNCH).alias("bunch"))
+        .agg(F.sort_array(F.collect_list(F.struct("price", "awarded_on"))).alias("prices"))
+        .write.parquet(path)
+    )
+    bunches = priced.sparkSession.read.parquet(path)
+    asked = bunches.select("product_code", F.explode(F.array_distinct("prices.awarded_on")).alias("awarded_on")).distinct()
+    earlier = F.filter("prices", lambda p: F.datediff("awarded_on", p["awarded_on"]).between(1, days))
+    # Each pair of a bunch and a day looks at all prices of the bunch.
+    seen = spread_join(bunches, asked, ["product_code"], pairs=20_000_000 // BUNCH).select(
+        "product_code", "awarded_on", "bunch", F.size(earlier).cast("bigint").alias("here")
+    ).where("here > 0")
+    day = Window.partitionBy("product_code", "awarded_on")
+    below = F.sum("here").over(day.orderBy("bunch")) - F.col("here")
+    placed = seen.select("*", F.sum("here").over(day).alias("n"), below.alias("below"))
+    low, high = (F.floor((F.col("n") - k) / 2) - F.col("below") for k in (1, 0))
+    middle = placed.where((high >= 0) & (low < F.col("here"))).join(bunches, ["product_code", "bunch"])
+    middle = middle.withColumn("prices", F.transform(earlier, lambda p: p["price"]))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when(place.between(0, F.col("here") - 1), F.get("prices", place.cast("int"))))
+
+    return (
+        middle.groupBy("product_code", "awarded_on", "n").agg(at(low).alias("low"), at(high).alias("high"))
+        .select("product_code", "awarded_on", "n", (F.col("low") + 0.5 * (F.col("high") - F.col("low"))).alias("usual_price"))
+    )
+
+
 def split_purchases(wh: Warehouse, gap_days: int = 30, least: int = 3) -> DataFrame:
     """Series of ``least`` or more small tenders of one buyer for one product, each at most ``gap_days`` after the last.
 
