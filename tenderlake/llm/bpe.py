@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -223,6 +224,11 @@ class Codec:
                         tree[k] = a if a < b else b
         return [t for t in token if t >= 0]
 
+    def rest(self) -> None:
+        """Give back the memory of the words met so far; the worker may wait long for its next task."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+
     # -- decoding
 
     def decode(self, ids: bytes) -> str:
@@ -244,8 +250,10 @@ def codec(path: str) -> Codec:
     return remember(f"codec {path}", lambda: Codec(path))
 
 
-def _slices(texts: pa.Array, rows: int = 500) -> list[list[str]]:
-    return [[x or "" for x in texts[a : a + rows].to_pylist()] for a in range(0, len(texts), rows)]
+def _slices(texts: pa.Array, rows: int = 500) -> Iterator[list[str]]:
+    """The texts a few at a time, so that a batch is never held twice."""
+    for a in range(0, len(texts), rows):
+        yield [x or "" for x in texts[a : a + rows].to_pylist()]
 
 
 def encode(text: Column, vocabulary: str) -> Column:
@@ -273,8 +281,8 @@ def decode(ids: Column, vocabulary: str) -> Column:
 def round_trip(text: Column, vocabulary: str) -> Column:
     """Encode and decode each text, and return only n_tokens and digests of ids and decoded text."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        c, counts, ids_sha, text_sha = codec(vocabulary), [], [], []
+    def digests(c: Codec, texts: pa.Array) -> pa.Array:
+        counts, ids_sha, text_sha = [], [], []
         for part in _slices(texts):
             for ids in c.encode(part):
                 counts.append(len(ids) // 4)
@@ -285,6 +293,12 @@ def round_trip(text: Column, vocabulary: str) -> Column:
             ["n_tokens", "ids_sha256", "decoded_sha256"],
         )
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        c = codec(vocabulary)
+        for texts in batches:
+            yield digests(c, texts)
+        c.rest()
+
     return F.arrow_udf(run, DIGESTS).asNondeterministic()(text)
 
 
